@@ -53,8 +53,11 @@ def zero_filled_counts(df: DataFrame, row_col: str, col_col: str, count_col: str
     the rows; the counts themselves are a partial-then-final hash aggregate.
     """
     counts = df.groupBy(row_col, col_col).agg(F.count(F.lit(1)).alias(count_col))
-    rows = df.select(row_col).distinct()
-    cols = df.select(col_col).distinct()
-    grid = rows.join(cols, how="cross")
+    # The column values form a small list (a scalar subquery over the distinct values);
+    # each distinct row value is expanded by it to build the grid.
+    col_values = df.select(F.collect_set(col_col)).scalar()
+    grid = (df.select(row_col).distinct()
+            .withColumn("_vals", col_values)
+            .select(row_col, F.explode("_vals").alias(col_col)))
     return (grid.join(counts, [row_col, col_col], "left")
             .withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long")))

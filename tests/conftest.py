@@ -58,15 +58,20 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if not hasattr(v, "__len__"):
+        try:
+            if pd.isna(v):
+                return None
+        except (TypeError, ValueError):
+            pass
     if hasattr(v, "tolist"):
-        return tuple(v.tolist())
+        v = v.tolist()
+        if isinstance(v, float) and math.isnan(v):
+            return None
     if isinstance(v, list):
-        return tuple(v)
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "to_pydatetime"):
+        return v.to_pydatetime().replace(tzinfo=None)
     return v
 
 
