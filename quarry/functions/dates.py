@@ -16,7 +16,7 @@ SEASON_ORDER = ["Winter", "Spring", "Summer", "Autumn"]
 def parse_ymd(c) -> Column:
     """Parse 'YYYY-M-D' text to a date; other text, or an impossible day, gives NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(YMD_PATTERN), F.try_to_date(col, F.lit("yyyy-M-d")))
+    return F.when(col.rlike(YMD_PATTERN), F.try_to_date(col, "yyyy-M-d"))
 
 
 def season_of(date_col, missing: str | None = "Winter") -> Column:
