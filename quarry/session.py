@@ -68,3 +68,32 @@ def output_dir(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     root = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
     return root.rstrip("/") + "/quarry-tables"
+
+
+_SHIPPED_CONF = "spark.quarry.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Arrow-batched Python functions defined in the package are sent to workers by
+    reference, so workers must be able to import it whatever their working folder.
+    The package is zipped and handed to ``addPyFile``, Spark's own code shipping.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="quarry-code-")
+    archive = os.path.join(folder, "quarry.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
