@@ -40,9 +40,9 @@ def recode_country(df: DataFrame) -> DataFrame:
     return df.withColumn("country", expr)
 
 
-def farm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Farm records with the country recoded."""
-    return recode_country(read_table(spark, data_dir, "farm_climate"))
+def farm(spark: SparkSession, data_dir: str, row_key: bool = False) -> DataFrame:
+    """Farm records with the country recoded (and their row identity when asked)."""
+    return recode_country(read_table(spark, data_dir, "farm_climate", row_key=row_key))
 
 
 def country_centroid_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,9 @@ def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return F.broadcast(dim) if size <= DIMENSION_BROADCAST_ROWS else dim
 
 
-def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched(spark: SparkSession, data_dir: str, row_key: bool = False) -> DataFrame:
     """Farm records with continent and centroid latitude and longitude attached."""
-    rows = farm(spark, data_dir)
+    rows = farm(spark, data_dir, row_key)
     dim = _dimension(spark, data_dir)
     return rows.join(dim, rows["country"] == dim["_admin"], "left").drop("_admin")
 
