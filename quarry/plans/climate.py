@@ -301,7 +301,7 @@ def impact_target_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
         "year", "country", "region", "crop_type", TARGET, "target_scaled")
 
 
-# Reference SQL (DuckDB dialect) for the analyses whose result SQL can state.
+# Checking SQL (DuckDB dialect) for the analyses whose result SQL can state.
 _RECODED = """(SELECT * REPLACE (CASE WHEN country = 'USA' THEN 'United States of America'
                                   ELSE country END AS country) FROM farm_climate)"""
 

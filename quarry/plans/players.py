@@ -210,7 +210,7 @@ def player_seasons_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(clean, "player_seasons_clean")
 
 
-# Reference SQL (DuckDB dialect) over the raw table, used to check the leaderboard.
+# Checking SQL (DuckDB dialect) over the raw table, used to check the leaderboard.
 PLAYER_LEADERBOARD_SQL = """
 WITH per_player AS (
   SELECT player_name, avg(pts) AS p, avg(ts_pct) AS t, avg(ast_pct) AS a,

@@ -291,7 +291,7 @@ def duration_popularity_density(spark: SparkSession, data_dir: str, bins: int =
     return out.select("cohort", "x_bin", "y_bin", "x_lo", "x_hi", "y_lo", "y_hi", "n")
 
 
-# Reference SQL (DuckDB dialect) for the analyses whose result SQL can state.
+# Checking SQL (DuckDB dialect) for the analyses whose result SQL can state.
 def _num_sql(c: str) -> str:
     t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
     return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "

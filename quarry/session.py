@@ -77,7 +77,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Arrow-batched Python functions defined in the package are sent to workers by
-    reference, so workers must be able to import it whatever their working folder.
+    name, so workers must be able to import it whatever their working folder.
     The package is zipped and handed to ``addPyFile``, Spark's own code shipping.
     """
     import os
