@@ -1,0 +1,245 @@
+"""General DataFrame operators used across analyses: previews, projections, filters,
+lookups, cohort comparisons, neighbours in order and user-function hooks.
+
+Each takes and returns a DataFrame (or a Column) and is a thin, lazily planned
+composition of Spark operators; whole-table statistics enter as scalar subqueries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.operators.ordering import exact_quantiles, top_n
+from quarry.operators.stats import iqr_fences
+
+
+def _c(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+# ---- previews and column selection -------------------------------------------------
+
+def preview(df: DataFrame, order_by: Sequence, n: int = 5, tail: bool = False) -> DataFrame:
+    """First (or last) ``n`` rows in a stated order; ties need a unique key in ``order_by``."""
+    keys = [_c(k) for k in order_by]
+    if tail:
+        keys = [k.desc_nulls_last() for k in keys]
+    return df.orderBy(*keys).limit(n)
+
+
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """Keep numeric (``'number'``) or text (``'text'``) columns."""
+    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+    want = numeric if kind == "number" else (T.StringType,)
+    return df.select(*[f"`{f.name}`" for f in df.schema.fields if isinstance(f.dataType, want)])
+
+
+def distinct_values(df: DataFrame, col: str, sort: bool = True) -> DataFrame:
+    """Distinct values of a column; NULL counts as a value."""
+    out = df.select(col).distinct()
+    return out.orderBy(F.col(col).asc_nulls_last()) if sort else out
+
+
+def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
+            rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Select, drop (absent names are ignored) and rename columns."""
+    out = df.select(*keep) if keep else df
+    out = out.drop(*[c for c in drop if c in out.columns])
+    return out.withColumnsRenamed(dict(rename)) if rename else out
+
+
+def derive(df: DataFrame, **exprs) -> DataFrame:
+    """Add or replace columns from expressions or constants."""
+    return df.withColumns({k: v if isinstance(v, Column) else F.lit(v) for k, v in exprs.items()})
+
+
+# ---- filters -----------------------------------------------------------------------
+
+def filter_in(df: DataFrame, col: str, values: Sequence, negate: bool = False) -> DataFrame:
+    """Membership in a literal list; the negated form keeps missing values."""
+    hit = F.col(col).isin(*values)
+    return df.where(~F.coalesce(hit, F.lit(False)) if negate else hit)
+
+
+def drop_missing(df: DataFrame, col: str, sentinels: Sequence[str] = ("None",)) -> DataFrame:
+    """Rows whose value is neither NULL nor one of the sentinel texts."""
+    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*sentinels))
+
+
+def filter_at_extreme(df: DataFrame, col: str, which: str = "min") -> DataFrame:
+    """Rows in the first (``min``) or last (``max``) value of ``col``, such as a year."""
+    agg = F.min(col) if which == "min" else F.max(col)
+    return df.where(F.col(col) == df.select(agg).scalar())
+
+
+def filter_by_quantile(df: DataFrame, col: str, q: float = 0.75) -> DataFrame:
+    """Rows at or above the interpolated quantile ``q`` of ``col`` (of this input)."""
+    cut = exact_quantiles(df, [], col, [q]).select("value").scalar()
+    return df.where(F.col(col) >= cut)
+
+
+def iqr_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
+    """Rows strictly outside ``[Q1 - k IQR, Q3 + k IQR]``; NULL is never an outlier."""
+    fences = iqr_fences(df.select(F.lit(col).alias("_m"), F.col(col).cast("double").alias("value")), ["_m"], k=k)
+    lo, hi = fences.select("lower_fence").scalar(), fences.select("upper_fence").scalar()
+    return df.where((F.col(col) < lo) | (F.col(col) > hi))
+
+
+def flag_outliers(df: DataFrame, col: str, out_col: str, k: float = 1.5, side: str = "upper") -> DataFrame:
+    """Boolean flag for values past the upper (or lower) fence; keeps every row."""
+    fences = iqr_fences(df.select(F.lit(col).alias("_m"), F.col(col).cast("double").alias("value")), ["_m"], k=k)
+    if side == "upper":
+        flag = F.col(col) > fences.select("upper_fence").scalar()
+    else:
+        flag = F.col(col) < fences.select("lower_fence").scalar()
+    return df.withColumn(out_col, F.coalesce(flag, F.lit(False)))
+
+
+def keep_top_categories(df: DataFrame, col: str, k: int = 5) -> DataFrame:
+    """Rows whose category is among the ``k`` most frequent (ties by value)."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    top = top_n(counts, [F.col("_n").desc(), F.col(col).asc()], k).select(col)
+    # The top list has k rows, a fixed bound.
+    return df.join(F.broadcast(top), col, "left_semi")
+
+
+def replace_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
+    """Whole-value recode of one column; other values unchanged."""
+    expr = F.col(col)
+    for old, new in mapping.items():
+        expr = F.when(F.col(col) == old, F.lit(new)).otherwise(expr)
+    return df.withColumn(col, expr)
+
+
+# ---- joins and whole-table statistics ---------------------------------------------
+
+def enrich(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, cols: Sequence[str],
+           max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Left lookup on differently named keys; the right key is dropped. The dimension is
+    broadcast only when its row count is within ``max_broadcast_rows``."""
+    right = dim.select(F.col(right_on).alias("_rk"), *cols)
+    if dim.count() <= max_broadcast_rows:
+        right = F.broadcast(right)
+    return df.join(right, df[left_on] == right["_rk"], "left").drop("_rk")
+
+
+def semi_join(df: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows whose key occurs in ``right`` (``IN (SELECT ...)``)."""
+    return df.join(right.select(*on).distinct(), list(on), "left_semi")
+
+
+def with_scalars(df: DataFrame, **aggs: Column) -> DataFrame:
+    """Attach whole-table aggregates to every row, as scalar subqueries."""
+    return df.withColumns({name: df.select(agg).scalar() for name, agg in aggs.items()})
+
+
+def match_share(df: DataFrame, **predicates: Column) -> DataFrame:
+    """Percent of all rows matching each predicate; a NULL predicate is a non-match."""
+    total = F.count(F.lit(1))
+    return df.agg(*[F.try_divide(F.count_if(F.coalesce(p, F.lit(False))) * 100.0, total).alias(n)
+                    for n, p in predicates.items()])
+
+
+def compare_cohorts(df: DataFrame, cohorts: Mapping[str, Column], features: Sequence[str]) -> DataFrame:
+    """Feature-by-cohort means in one pass; cohorts may overlap.
+    Returns ``feature, cohort, mean``."""
+    aggs = [F.avg(F.when(pred, F.col(f))).alias(f"{c}__{f}") for c, pred in cohorts.items() for f in features]
+    one = df.agg(*aggs)
+    entries = [F.struct(F.lit(f).alias("feature"), F.lit(c).alias("cohort"), F.col(f"{c}__{f}").alias("mean"))
+               for c in cohorts for f in features]
+    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def compare_periods(df: DataFrame, period: str, key: str, value: str) -> DataFrame:
+    """Per key, the mean of ``value`` in the first and in the last period."""
+    first = df.select(F.min(period)).scalar()
+    last = df.select(F.max(period)).scalar()
+    return df.groupBy(key).agg(F.avg(F.when(F.col(period) == first, F.col(value))).alias("first_mean"),
+                               F.avg(F.when(F.col(period) == last, F.col(value))).alias("last_mean"))
+
+
+def share_of_means(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Each group's mean as a share of the sum of the group means."""
+    means = df.groupBy(key).agg(F.avg(value).alias("mean"))
+    total = means.select(F.sum("mean")).scalar()
+    return means.withColumn("share", F.col("mean") / total)
+
+
+def crosstab_normalized(df: DataFrame, row: str, col: str) -> DataFrame:
+    """Counts per (row, col) as shares of the row's total; each row sums to 1."""
+    counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(row)))
+
+
+def subset_coverage(df: DataFrame, predicate: Column, cols: Sequence[str]) -> DataFrame:
+    """Distinct values of each column within the subset and in the whole table."""
+    return df.agg(*[x for c in cols for x in (
+        F.countDistinct(F.when(predicate, F.col(c))).alias(f"{c}_subset"), F.countDistinct(c).alias(f"{c}_all"))])
+
+
+def group_total_range(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Smallest and largest per-group total."""
+    totals = df.groupBy(*keys).agg(F.coalesce(F.sum(col), F.lit(0)).alias("_t"))
+    return totals.agg(F.min("_t").alias("min_total"), F.max("_t").alias("max_total"))
+
+
+# ---- ordered neighbours and deviations ----------------------------------------------
+
+def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence, col: str) -> DataFrame:
+    """Previous and next row's value within each key, NULL at the ends."""
+    w = Window.partitionBy(*keys).orderBy(*[_c(o) for o in order])
+    return df.withColumn(f"prev_{col}", F.lag(col).over(w)).withColumn(f"next_{col}", F.lead(col).over(w))
+
+
+def deviation_from_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Per group mean of each column, the unweighted mean of the group means, and the
+    difference."""
+    groups = df.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in cols])
+    out = groups
+    for c in cols:
+        overall = groups.select(F.avg(c)).scalar()
+        out = out.withColumn(f"avg_{c}", overall).withColumn(f"{c}_diff", F.col(c) - overall)
+    return out
+
+
+def label_vs_mean(df: DataFrame, col: str, out_col: str = "above_below") -> DataFrame:
+    """'above' when the value exceeds the column mean, else 'below' (equal or NULL)."""
+    mean = df.select(F.avg(col)).scalar()
+    return df.withColumn(out_col, F.when(F.col(col) > mean, "above").otherwise("below"))
+
+
+def order_by_categories(df: DataFrame, col: str, order: Sequence[str], spark=None) -> DataFrame:
+    """Rows in a given category order with a ``position``; absent categories stay with NULLs."""
+    session = spark or df.sparkSession
+    positions = session.createDataFrame([(i + 1, v) for i, v in enumerate(order)], f"position int, {col} string")
+    return positions.join(df, col, "left").orderBy("position")
+
+
+def top_class(probs: str, labels: Sequence[str]) -> dict[str, Column]:
+    """Index (first on ties), probability and label of the largest probability."""
+    top = F.array_max(probs)
+    idx = (F.array_position(probs, top) - 1).cast("int")
+    names = F.array(*[F.lit(x) for x in labels])
+    return {"top_index": idx, "top_prob": top, "top_label": F.element_at(names, idx + 1)}
+
+
+# ---- user-function hooks ----------------------------------------------------------
+
+def map_values(df: DataFrame, col: str, fn: Callable, return_type: str, out_col: str | None = None) -> DataFrame:
+    """Apply a vectorised pandas function ``Series -> Series`` to one column."""
+    udf = F.pandas_udf(fn, return_type)
+    return df.withColumn(out_col or col, udf(F.col(col)))
+
+
+def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable, schema: str) -> DataFrame:
+    """Apply a pandas function to each group; groups must be of bounded size."""
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def map_batches(df: DataFrame, fn: Callable, schema: str) -> DataFrame:
+    """Apply a pandas function to each Arrow batch of each partition."""
+    return df.mapInPandas(fn, schema)

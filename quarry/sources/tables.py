@@ -34,3 +34,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, row_key: bool = Fa
             F.concat_ws("#", F.col("_metadata.file_path"),
                         F.col("_metadata.row_index").cast("string")))
     return df
+
+
+# Text tokens read as missing values in delimited files.
+NA_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "n/a", "-NaN", "#N/A"]
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, na_tokens=NA_TOKENS) -> DataFrame:
+    """Read a header CSV file; with no schema the types are inferred. Cells equal to one
+    of ``na_tokens`` become NULL."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    df = reader.csv(path)
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if f.dataType.simpleString() == "string":
+            c = F.when(~c.isin(*na_tokens), c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)

@@ -1,0 +1,74 @@
+"""General frame operators on small made-up tables."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from quarry.operators import frame
+from quarry.operators.models import score_batches
+from quarry.sources.tables import read_csv
+
+
+@pytest.fixture(scope="module")
+def small(spark):
+    rows = [("a", 2000, 1.0, "x"), ("a", 2001, 3.0, None), ("b", 2000, 10.0, "y"), ("b", 2001, 20.0, "x"),
+            ("c", 2001, 100.0, "x"), (None, 2000, None, "z")]
+    return spark.createDataFrame(rows, "k string, year int, v double, cat string")
+
+
+def test_filters(small):
+    assert small.transform(lambda d: frame.filter_in(d, "cat", ["x"], negate=True)).count() == 3
+    assert frame.drop_missing(small, "cat", ["z"]).count() == 4
+    assert frame.filter_at_extreme(small, "year", "max").count() == 3
+    assert [r.v for r in frame.filter_by_quantile(small, "v", 0.75).collect()] == [20.0, 100.0]
+    assert [r.v for r in frame.iqr_outliers(small, "v").collect()] == [100.0]
+    flags = [r.o for r in frame.flag_outliers(small, "v", "o").collect()]
+    assert flags.count(True) == 1 and len(flags) == 6
+    assert {r.cat for r in frame.keep_top_categories(small, "cat", 1).collect()} == {"x"}
+
+
+def test_cohorts_and_shares(small):
+    got = {(r.feature, r.cohort): r.mean for r in frame.compare_cohorts(
+        small, {"all": F.lit(True), "x": F.col("cat") == "x"}, ["v"]).collect()}
+    assert got[("v", "x")] == pytest.approx(121 / 3)
+    shares = frame.share_of_means(small.where("k IS NOT NULL"), "k", "v").collect()
+    assert sum(r.share for r in shares) == pytest.approx(1.0)
+    per = frame.crosstab_normalized(small, "k", "cat").collect()
+    assert sum(r.share for r in per if r.k == "a") == pytest.approx(1.0)
+    m = frame.match_share(small, x=F.col("cat") == "x").first()
+    assert m.x == pytest.approx(50.0)
+
+
+def test_ordered_helpers(small, spark):
+    n = frame.with_neighbors(small.where("k = 'a'"), ["k"], ["year"], "v").orderBy("year").collect()
+    assert n[0].prev_v is None and n[0].next_v == 3.0
+    lab = frame.label_vs_mean(small, "v").collect()
+    assert {r.above_below for r in lab if r.v is None} == {"below"}
+    ordered = frame.order_by_categories(small.select("cat").distinct(), "cat", ["z", "q", "x"]).collect()
+    assert [r.cat for r in ordered][:2] == ["z", "q"]
+    probs = spark.createDataFrame([([0.2, 0.5, 0.5],)], "p array<double>")
+    top = probs.select(*[c.alias(k) for k, c in frame.top_class("p", ["a", "b", "c"]).items()]).first()
+    assert (top.top_index, top.top_label) == (1, "b")
+
+
+def test_csv_reader_and_batch_scoring(spark):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(f"{folder}/t.csv", "w") as fh:
+        fh.write('name,score\n"a, b",1.5\nc,NA\n,2\n')
+    rows = read_csv(spark, f"{folder}/t.csv").collect()
+    assert rows[0].name == "a, b" and rows[1].score is None and rows[2].name is None
+
+    def make():
+        w = np.array([[1.0, 0.0], [0.0, 1.0]])
+
+        def predict(x):
+            z = np.exp(x @ w)
+            return z / z.sum(axis=1, keepdims=True)
+        return predict
+
+    df = spark.createDataFrame([([0.0, 1.0],), ([2.0, 0.0],)], "x array<double>")
+    got = [r.probs for r in score_batches(df, "x", make, 2).collect()]
+    assert all(abs(sum(p) - 1) < 1e-9 for p in got) and got[1][0] > got[1][1]
