@@ -26,7 +26,7 @@ from quarry.operators.features import class_weights, label_index
 from quarry.operators.ordering import best_per_group
 from quarry.operators.sampling import sample_per_group
 from quarry.session import ship_package
-from quarry.sources.sinks import table_location, write_table
+from quarry.sources.sinks import scoped_name, table_location, write_table
 from quarry.sources.tables import read_table
 
 SIZE = 75
@@ -114,7 +114,7 @@ def emotion_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     train = (_with_index(all_crops.where(F.col("split") == "train"), index)
              .join(F.broadcast(weights), "label").checkpoint(eager=True))
     model = _pipeline().fit(train)
-    model.write().overwrite().save(table_location(spark, MODEL_NAME))
+    model.write().overwrite().save(table_location(spark, scoped_name(MODEL_NAME, data_dir)))
     history = model.stages[-1].summary.objectiveHistory
     write_table(spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)],
                                       "iteration int, loss double"), "emotion_classifier_history")
@@ -131,7 +131,7 @@ def emotion_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier, fitted first when none has been saved yet."""
-    path = table_location(spark, MODEL_NAME)
+    path = table_location(spark, scoped_name(MODEL_NAME, data_dir))
     try:
         return PipelineModel.load(path)
     except Exception:

@@ -26,3 +26,10 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+
+
+def scoped_name(name: str, data_dir: str) -> str:
+    """A table or model name tied to one input folder, so artefacts fitted on one folder
+    are never read back for another."""
+    import hashlib
+    return f"{name}_{hashlib.sha1(data_dir.encode()).hexdigest()[:10]}"
