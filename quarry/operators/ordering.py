@@ -37,9 +37,11 @@ def with_position(df: DataFrame, order: Sequence, pos_col: str = "pos",
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [_as_col(c) for c in order]
-    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a
+    # small input; merged partitions stay contiguous in the order, so numbering holds.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     pid = F.spark_partition_id()
     tagged = (ordered
               .withColumn("_part", pid)
