@@ -437,3 +437,16 @@ SELECT year, country, region, crop_type, economic_impact_million_usd,
        CASE WHEN hi <> lo THEN (economic_impact_million_usd - lo) / (hi - lo) END AS target_scaled
 FROM farm_climate, s
 """
+
+CLIMATE_DIMENSION_VALUES_SQL = f"""
+WITH f AS {_RECODED},
+l AS (
+  SELECT 'year' AS dimension,
+         list_transform(list_sort(list(DISTINCT year) FILTER (WHERE year IS NOT NULL)), lambda x: CAST(x AS VARCHAR)) AS "values"
+  FROM f
+  UNION ALL SELECT 'country', list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)) FROM f
+  UNION ALL SELECT 'region', list_sort(list(DISTINCT region) FILTER (WHERE region IS NOT NULL)) FROM f
+  UNION ALL SELECT 'crop_type', list_sort(list(DISTINCT crop_type) FILTER (WHERE crop_type IS NOT NULL)) FROM f)
+SELECT dimension, "values", CAST(len("values") AS INTEGER) AS n_values, "values"[1] AS first, "values"[-1] AS last
+FROM l
+"""

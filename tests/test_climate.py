@@ -69,3 +69,7 @@ def test_correlations_symmetric(spark, sf_dir):
     for (s, a, b), c in rows.items():
         other = rows[(s, b, a)]
         assert (c is None and other is None) or c == pytest.approx(other)
+
+
+def test_dimension_values_match_sql(spark, odd_dir):
+    assert_same_rows(climate.climate_dimension_values(spark, odd_dir), duck(odd_dir, climate.CLIMATE_DIMENSION_VALUES_SQL))

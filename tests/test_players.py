@@ -63,3 +63,9 @@ def test_clean_quarantines_and_dedupes(spark):
     clean, bad = players.split_valid_seasons(df)
     assert sorted(r.player_name for r in clean.collect()) == ["a", "d"]
     assert sorted(r.player_name for r in bad.collect()) == ["b", "c"]
+
+
+def test_leader_profile_and_peak_match_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_same_rows(players.leader_profile(spark, d), duck(d, players.LEADER_PROFILE_SQL), abs_tol=1e-6)
+        assert_same_rows(players.leader_peak_season(spark, d), duck(d, players.LEADER_PEAK_SEASON_SQL))
