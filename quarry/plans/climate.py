@@ -450,3 +450,19 @@ l AS (
 SELECT dimension, "values", CAST(len("values") AS INTEGER) AS n_values, "values"[1] AS first, "values"[-1] AS last
 FROM l
 """
+
+COLUMN_HISTOGRAMS_SQL = f"""
+WITH l AS (UNPIVOT (SELECT {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in MEASURES)} FROM farm_climate)
+           ON {", ".join(MEASURES)} INTO NAME "column" VALUE v),
+s AS (SELECT "column", min(v) AS lo, max(v) AS hi FROM l WHERE NOT isnan(v) GROUP BY "column"),
+b AS (SELECT l."column", CASE WHEN hi = lo THEN 0
+                              ELSE least(greatest(CAST(floor((v - lo) / ((hi - lo) / 30)) AS INTEGER), 0), 29) END AS bin
+      FROM l JOIN s USING ("column") WHERE NOT isnan(v)),
+c AS (SELECT "column", bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT "column", lo, hi, CAST(unnest(range(30)) AS INTEGER) AS bin FROM s)
+SELECT g."column", g.bin,
+       CASE WHEN hi = lo THEN lo ELSE lo + g.bin * ((hi - lo) / 30) END AS lo,
+       CASE WHEN hi = lo THEN lo WHEN g.bin = 29 THEN hi ELSE lo + (g.bin + 1) * ((hi - lo) / 30) END AS hi,
+       coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c USING ("column", bin)
+"""

@@ -73,3 +73,8 @@ def test_correlations_symmetric(spark, sf_dir):
 
 def test_dimension_values_match_sql(spark, odd_dir):
     assert_same_rows(climate.climate_dimension_values(spark, odd_dir), duck(odd_dir, climate.CLIMATE_DIMENSION_VALUES_SQL))
+
+
+def test_histograms_match_sql(spark, odd_dir):
+    assert_same_rows(climate.column_histograms(spark, odd_dir), duck(odd_dir, climate.COLUMN_HISTOGRAMS_SQL),
+                     abs_tol=1e-9)
