@@ -1,10 +1,12 @@
 """Image tables: decoding, cropping, resizing, augmentation and pooling.
 
 An image row holds ``height, width, channels`` and ``pixels``, an array of floats row
-by row from the top, channels interleaved (R, G, B for colour). Decoding and the
-random affine copies run in Arrow-batched ``mapInPandas`` tasks with a small numpy
-helper per image; cropping, nearest-neighbour resizing, gray-to-RGB expansion and
-pooling are native array expressions that stay inside the JVM.
+by row from the top, channels interleaved (R, G, B for colour). Decoding, cropping with
+nearest-neighbour resizing, and the random affine copies run in Arrow-batched
+``mapInPandas`` tasks with a small numpy helper per image (element-by-element array
+expressions over 16,875 values per image would be rebuilt inside every consumer).
+Pooling for the classifier is a native SQL expression, so it can live in a saved
+pipeline.
 """
 
 from __future__ import annotations
