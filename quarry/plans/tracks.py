@@ -380,3 +380,35 @@ l AS (UNPIVOT (SELECT cohort, count(*) OVER (PARTITION BY cohort) AS n_rows,
       ON {", ".join(REGIONAL_FEATURES)} INTO NAME feature VALUE v)
 SELECT cohort, feature, avg(v) AS mean, first(n_rows) AS n_rows FROM l GROUP BY cohort, feature
 """
+
+ARTIST_SONG_TABLE_SQL = " UNION ALL ".join(f"""
+SELECT '{a}' AS artist, title, album_single, album, release_season, genre, avg(popularity) AS popularity,
+       avg(duration_ms / 60000.0) AS duration_min, {", ".join(f"avg({f}) AS {f}" for f in AUDIO_FEATURES)}
+FROM {_HITS_SQL}
+WHERE artist = '{a}' AND title IS NOT NULL AND album_single IS NOT NULL AND album IS NOT NULL
+  AND release_season IS NOT NULL AND genre IS NOT NULL
+GROUP BY title, album_single, album, release_season, genre""" for a in (DEFAULT_ARTIST_A, DEFAULT_ARTIST_B))
+
+FOLLOWER_POPULARITY_SCALED_SQL = f"""
+WITH c AS {_CLEAN_SQL},
+s AS (SELECT avg(artist_followers) AS mf, stddev_pop(artist_followers) AS sf,
+             avg(popularity) AS mp, stddev_pop(popularity) AS sp FROM c)
+SELECT country, title, artist, artist_followers, popularity,
+       CASE WHEN artist_followers IS NULL THEN NULL WHEN sf = 0 THEN 0.0 ELSE (artist_followers - mf) / sf END
+         AS followers_scaled,
+       CASE WHEN popularity IS NULL THEN NULL WHEN sp = 0 THEN 0.0 ELSE (popularity - mp) / sp END AS popularity_scaled
+FROM c, s
+"""
+
+GENRE_SEASON_SHARES_SQL = f"""
+WITH h AS {_HITS_SQL},
+g AS (SELECT genre FROM h WHERE genre IS NOT NULL GROUP BY genre
+      QUALIFY row_number() OVER (ORDER BY count(*) DESC, genre) <= 5),
+r AS (SELECT * FROM h WHERE genre IN (SELECT genre FROM g)),
+s AS (SELECT DISTINCT release_season FROM r),
+n AS (SELECT genre, release_season, count(*) AS n FROM r GROUP BY ALL),
+t AS (SELECT genre, count(*) AS total FROM r GROUP BY genre)
+SELECT g.genre, s.release_season, coalesce(n.n, 0) / t.total AS share
+FROM g CROSS JOIN s LEFT JOIN n ON n.genre = g.genre AND n.release_season = s.release_season
+JOIN t ON t.genre = g.genre
+"""

@@ -78,3 +78,9 @@ def test_shares_sum_to_one(spark, sf_dir):
 def test_top_song_comparison_positions(spark, sf_dir):
     rows = tracks.artist_top_song_comparison(spark, sf_dir).orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("name", ["artist_song_table", "follower_popularity_scaled", "genre_season_shares"])
+def test_more_matches_sql(spark, sf_dir, name):
+    got = getattr(tracks, name)(spark, sf_dir)
+    assert_same_rows(got, duck(sf_dir, getattr(tracks, name.upper() + "_SQL")), rel=1e-9, abs_tol=1e-9)
