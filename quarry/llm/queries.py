@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import decode_tokens, encode_texts, load_vocabulary
 from quarry.llm.decontamination import find_benchmark_passages
+from quarry.llm.html_text import extract_main_text
 from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.licenses import find_licenses
 from quarry.llm.metric_tree import largest_inner_products
@@ -89,3 +90,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     return largest_inner_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+        F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
