@@ -11,6 +11,7 @@ from quarry.llm.html_text import extract_main_text
 from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.licenses import find_licenses
 from quarry.llm.metric_tree import largest_inner_products
+from quarry.llm.repeats import remove_repeats
 from quarry.llm.secrets import PATTERNS, find_secrets
 from quarry.llm.simhash import near_duplicates
 from quarry.sources.tables import read_table
@@ -96,3 +97,11 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(read_table(spark, data_dir, "pages")).select(
         F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left without strings that recur in the corpus."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
