@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from quarry.session import ship_package
 
 # Text handled at once by a task; intermediate arrays are a small multiple of it.
 BLOCK_BYTES = 4 << 20
@@ -29,6 +33,24 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
             start = stop
 
 
+def add_columns(rows: DataFrame, text_col: str, fields: str,
+                compute: Callable[[pa.RecordBatch], Sequence[pa.Array]], drop: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with the columns ``fields`` (a schema string) that ``compute`` makes of each block.
+
+    Columns of these names are replaced, those in ``drop`` are read but not returned.
+    """
+    ship_package(rows.sparkSession)
+    new = T._parse_datatype_string(fields).fields
+    names = [c for c in rows.columns if c not in drop and c not in {f.name for f in new}]
+    schema = T.StructType([*(rows.schema[c] for c in names), *new])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text_col):
+            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in names), *compute(block)], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text is empty."""
     return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()

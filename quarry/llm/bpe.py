@@ -9,7 +9,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -17,11 +16,8 @@ import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.llm.batches import ranges, text_blocks
-from quarry.session import ship_package
+from quarry.llm.batches import add_columns, ranges
 
 # Contractions, then words, numbers and other signs with one space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -141,48 +137,43 @@ def load_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoke
     return Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``id`` and ``tokens`` (array of token ids) of every row; a null or empty text has none.
+    """``docs`` with ``tokens`` (array of token ids) in place of the text; a null or empty text
+    has none.
 
-    Special tokens aren't recognised: their names are ordinary text. Other columns are ignored.
+    Special tokens aren't recognised: their names are ordinary text. A column that is called
+    ``tokens`` already is replaced.
     """
-    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    known: dict[str, tuple[int, ...]] = {}
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, known = regex.compile(pattern).findall, {}
-        for block in text_blocks(batches, "text"):
-            ids, ends = [], [0]
-            for text in block.column("text").to_pylist():
-                pieces = split(text or "")
-                if new := list(set(pieces).difference(known)):
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                        new = list(set(pieces))
-                    known.update(zip(new, shared.value.encode_pieces([p.encode() for p in new])))
-                tokens = np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), dtype=np.int32)
-                ids.append(tokens)
-                ends.append(ends[-1] + len(tokens))
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([block.column("id"), tokens], names=["id", "tokens"])
-
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(encode, "id long, tokens array<int>"))
+    def encode(block: pa.RecordBatch) -> list[pa.Array]:
+        split = regex.compile(pattern).findall
+        ids, ends = [], [0]
+        for text in block.column(text_col).to_pylist():
+            pieces = split(text or "")
+            if new := list(set(pieces).difference(known)):
+                if len(known) > REMEMBERED:
+                    known.clear()
+                    new = list(set(pieces))
+                known.update(zip(new, shared.value.encode_pieces([p.encode() for p in new])))
+            ids.append(np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), dtype=np.int32))
+            ends.append(ends[-1] + len(ids[-1]))
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))]
+
+    return add_columns(docs, text_col, "tokens array<int>", encode, drop=[text_col])
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows of ``encoded`` with ``decoded``, the bytes that their ``tokens`` stand for."""
-    ship_package(encoded.sparkSession)
+    """``encoded`` with ``decoded``, the bytes that its ``tokens`` stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "tokens"):
-            tokens = block.column("tokens")
-            data, lengths = shared.value.decode(tokens.flatten().to_numpy())
-            offsets = tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
-            ends = np.concatenate(([0], np.cumsum(lengths)))[offsets].astype(np.int32)
-            decoded = pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-            yield block.append_column("decoded", decoded)
+    def decode(block: pa.RecordBatch) -> list[pa.Array]:
+        tokens = block.column("tokens")
+        data, lengths = shared.value.decode(tokens.flatten().to_numpy())
+        offsets = tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
+        ends = np.concatenate(([0], np.cumsum(lengths)))[offsets].astype(np.int32)
+        return [pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(ends), pa.py_buffer(data)])]
 
-    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
+    return add_columns(encoded, "tokens", "decoded binary", decode)

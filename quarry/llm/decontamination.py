@@ -7,7 +7,6 @@ up all word windows of the benchmark in it, so documents are never shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -16,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import as_bytes, text_blocks
+from quarry.llm.batches import add_columns, as_bytes
 from quarry.llm.suffixes import FMIndex
-from quarry.session import ship_package
 
 # Runs of digits, lower-case a-z and non-ASCII characters, after lower-casing A-Z.
 WORD_BYTES = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -29,12 +27,9 @@ PASS_BYTES = 8 << 20
 
 END, OTHER = 0, 1  # symbols of the index: end of the shard, and any word outside the benchmark
 
-SCHEMA = ("id long, text string, n_words long, "
-          "spans array<struct<word_start:long,word_end:long,char_start:long,char_end:long>>, items array<string>")
-ARROW_SCHEMA = pa.schema([
-    ("id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()),
-    ("spans", pa.list_(pa.struct([(name, pa.int64()) for name in ("word_start", "word_end", "char_start", "char_end")]))),
-    ("items", pa.list_(pa.string()))])
+FIELDS = ("n_words long, spans array<struct<word_start:long,word_end:long,char_start:long,char_end:long>>, "
+          "items array<string>")
+SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in ("word_start", "word_end", "char_start", "char_end")]))
 
 
 class Phrases:
@@ -84,8 +79,9 @@ def _char_spans(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
             for a, b in zip(edges[::2], edges[1::2])]
 
 
-def _scan(batch: pa.RecordBatch, phrases: Phrases) -> pa.RecordBatch:
-    texts = as_bytes(batch.column("text"))
+def _scan(texts: list[bytes], spans: list[list[dict[str, int]]], items: list[list[str]],
+          phrases: Phrases) -> list[pa.Array]:
+    """Add what is found in ``texts`` to the spans and items known of each."""
     get, pieces = phrases.symbols.get, []
     for text in texts:
         words = WORD_BYTES.findall(text.lower())
@@ -101,7 +97,6 @@ def _scan(batch: pa.RecordBatch, phrases: Phrases) -> pa.RecordBatch:
     np.add.at(change, at + width, -1)
     hit = np.cumsum(change)[:-1] > 0
     row = np.searchsorted(first, at, side="right") - 1
-    spans, items = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
     found = np.unique(np.stack((row, number), axis=1), axis=0)
     for r, group in pd.Series(found[:, 1]).groupby(found[:, 0]):
         own = hit[first[r]:first[r] + lengths[r]].copy()
@@ -109,45 +104,37 @@ def _scan(batch: pa.RecordBatch, phrases: Phrases) -> pa.RecordBatch:
             own[span["word_start"]:span["word_end"]] = True
         spans[r] = _char_spans(texts[r], own)
         items[r] = sorted(set(items[r]).union(*(phrases.items[i] for i in group)))
-    return pa.RecordBatch.from_arrays(
-        [batch.column("id"), batch.column("text"), pa.array(lengths),
-         pa.array(spans, ARROW_SCHEMA.field("spans").type), pa.array(items, ARROW_SCHEMA.field("items").type)],
-        schema=ARROW_SCHEMA)
+    return [pa.array(lengths), pa.array(spans, SPANS), pa.array(items, pa.list_(pa.string()))]
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
-                            text_col: str = "text", item_col: str = "item_id",
-                            item_text_col: str = "text") -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
+                            item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Passages of ``benchmark`` items in each document.
 
-    Returns one row per input row: ``id``, ``text``, ``n_words``, ``spans`` (maximal runs of
+    Returns ``docs`` with three more columns: ``n_words``, ``spans`` (maximal runs of
     words inside an occurrence of a window of ``window`` item words) and ``items`` (ids, as
     sorted strings, of the items with an occurring window). An item with fewer words is one
     window; one without words is ignored. A null text has no words; an item with a null id
-    marks words but isn't listed. Repeated rows are handled one by one; other columns are
-    ignored.
+    marks words but isn't listed. Repeated rows are handled one by one; columns that have the
+    new names are replaced.
 
     The benchmark is handled in passes of about ``PASS_BYTES`` of text, each broadcast to a
     scan of the documents; a benchmark below that size takes one pass.
     """
     spark = docs.sparkSession
-    ship_package(spark)
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
-    found = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
-        F.expr("cast(array() as array<struct<word_start:long,word_end:long,char_start:long,char_end:long>>)").alias("spans"),
-        F.expr("cast(array() as array<string>)").alias("items"))
+    found = docs
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
         phrases = spark.sparkContext.broadcast(Phrases(part.toPandas(), window))
 
-        def scan(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, "text"):
-                yield _scan(block, phrases.value)
+        def scan(block: pa.RecordBatch, first: bool = number == 0, phrases=phrases) -> list[pa.Array]:
+            known = ([[] for _ in range(len(block))] if first else block.column(c).to_pylist() for c in ("spans", "items"))
+            return _scan(as_bytes(block.column(text_col)), *known, phrases.value)
 
-        found = found.mapInArrow(scan, SCHEMA)
+        found = add_columns(found, text_col, FIELDS, scan)
     return found
 
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import as_bytes, text_blocks
+from quarry.llm.batches import add_columns, as_bytes, text_blocks
 from quarry.session import ship_package
 
 # A subtree is site template from this many different pages and this share of the host's on.
@@ -155,6 +155,8 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
     ``pages`` has ``host`` and ``html``. Copies of one page count once. A host has at most
     ``1 / least_share`` times as many templates as a page has subtrees.
     """
+    ship_package(pages.sparkSession)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "html"):
             sources = as_bytes(block.column("html"))
@@ -174,27 +176,23 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
             .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
 
 
-def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``id``, ``url`` and main ``text`` of every page.
+def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``pages`` with the main ``text`` of each in place of its source.
 
     The text is that of the page's article elements, or of the whole body if there are none,
     without navigation, headers, footers, asides, notices, adverts, forms, scripts, reader
     comments and site templates. Character references are decoded, white space inside a block
     becomes one space, and blocks are joined by line breaks. A null or empty page has an empty
-    text; a page without a readable host is taken without site templates. Other columns are
-    ignored, repeated rows kept.
+    text; a page without a readable host is taken without site templates. Repeated rows are
+    kept; a column that is called ``text`` already is replaced.
     """
-    ship_package(pages.sparkSession)
-    named = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                         F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST"))).alias("host"))
+    host = F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST")))
+    templates = (site_templates(pages.select(host.alias("host"), F.col(html_col).alias("html")))
+                 .select(F.col("host").alias("_host"), F.col("templates").alias("_templates")))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "html"):
-            texts = [main_text(source, frozenset(templates or ()))
-                     for source, templates in zip(as_bytes(block.column("html")), block.column("templates").to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("id"), block.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])
+    def extract(block: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([main_text(source, frozenset(known or ())) for source, known in
+                          zip(as_bytes(block.column(html_col)), block.column("_templates").to_pylist())], pa.string())]
 
-    id_type = named.schema["id"].dataType.simpleString()
-    return (named.join(site_templates(named), "host", "left").select("id", "url", "html", "templates")
-            .mapInArrow(extract, f"id {id_type}, url string, text string"))
+    return add_columns(pages.withColumn("_host", host).join(templates, "_host", "left"), html_col, "text string",
+                       extract, drop=[html_col, "_host", "_templates"])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import text_blocks
+from quarry.llm.batches import add_columns, text_blocks
 from quarry.session import ship_package
 
 UNDETERMINED = "und"
@@ -108,21 +108,16 @@ def classify(text: str | None, model: LanguageModel) -> tuple[str, float]:
     return model.languages[best], float(1 / np.exp(scores - scores[best]).sum())
 
 
-def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``id``, ``lang_pred`` and ``score`` (its posterior probability).
+def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, the posterior probability of that language.
 
     A null text or one without letters gets ``und`` and score 0. Only the text is looked at,
-    and all of it.
+    and all of it. Columns that have the new names are replaced.
     """
-    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            found = [classify(text, shared.value) for text in block.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                names=["id", "lang_pred", "score"])
+    def predict(block: pa.RecordBatch) -> list[pa.Array]:
+        found = [classify(text, shared.value) for text in block.column(text_col).to_pylist()]
+        return [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
 
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(predict, "id long, lang_pred string, score double"))
+    return add_columns(docs, text_col, "lang_pred string, score double", predict)

@@ -17,18 +17,22 @@ from quarry.llm.simhash import near_duplicates
 from quarry.sources.tables import read_table
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words inside benchmark passages and the items they come from."""
-    found = find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_benchmark_passages(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["word_end"] - s["word_start"])
     return found.select(
-        F.col("id").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: secrets found by pattern and by entropy, with their places."""
-    found = find_secrets(read_table(spark, data_dir, "documents"))
+    found = find_secrets(_texts(spark, data_dir))
 
     def places(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -37,7 +41,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
     counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
-    return found.select(F.col("id").alias("doc_id"), *counts,
+    return found.select("doc_id", *counts,
                         F.sha2(places(of_kind(*PATTERNS)).cast("binary"), 256).alias("base_sha256"),
                         places(F.col("spans")).alias("spans"))
 
@@ -50,8 +54,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, by a model that never saw a quarter of them."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_language_model(docs.where(~_held_out("doc_id")))
-    return predict_language(docs, model).select(
-        F.col("id").alias("doc_id"), _held_out("id").alias("held_out"), "lang_pred", "score")
+    return predict_language(_texts(spark, data_dir), model).select(
+        "doc_id", _held_out("doc_id").alias("held_out"), "lang_pred", "score")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +68,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     vocabulary = load_vocabulary()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    encoded = encode_texts(_texts(spark, data_dir), vocabulary)
     ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
     return decode_tokens(encoded, vocabulary).select(
-        F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -95,8 +99,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).select(
-        F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
 def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import as_bytes, ranges, text_blocks
+from quarry.llm.batches import add_columns, as_bytes, ranges, text_blocks
 from quarry.llm.suffixes import suffix_array
 from quarry.session import ship_package
 
@@ -201,7 +201,7 @@ def _cut(block: pa.RecordBatch, n_shards: int) -> Iterator[pa.RecordBatch]:
         found = found[np.argsort(found["first"])]
         known = found[found["state"] & REPEATED > 0]
         if len(known):
-            # Both ends of a run and a start in each LENGTH bytes between them cover it.
+            # The first and last start cover all between them: a run has fewer than LENGTH.
             ends = np.union1d(known["first"], known["first"] + known["count"] - 1)
             settled = np.zeros(len(ends), dtype=STRING)
             settled["doc"], settled["at"] = doc, ends
@@ -308,24 +308,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, start long, end long")
                .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            spans, kept = [], []
-            for text, found in zip(as_bytes(block.column("text")), block.column("ranges").to_pylist()):
-                own: list[dict[str, int]] = []
-                for r in found or ():
-                    if own and r["start"] <= own[-1]["end"]:
-                        own[-1]["end"] = max(own[-1]["end"], r["end"])
-                    else:
-                        own.append(r)
-                edges = [0, *(x for r in own for x in (r["start"], r["end"])), len(text)]
-                spans.append(own)
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.array([len(t) for t in as_bytes(block.column("text"))], pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
-                names=["id", "n_bytes", "spans", "kept"])
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    return texts.join(removed, "doc", "left").select("id", "text", "ranges").mapInArrow(
-        keep, f"id {id_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    def keep(block: pa.RecordBatch) -> list[pa.Array]:
+        texts, spans, kept = as_bytes(block.column("text")), [], []
+        for text, found in zip(texts, block.column("ranges").to_pylist()):
+            own: list[dict[str, int]] = []
+            for r in found or ():
+                if own and r["start"] <= own[-1]["end"]:
+                    own[-1]["end"] = max(own[-1]["end"], r["end"])
+                else:
+                    own.append(r)
+            edges = [0, *(x for r in own for x in (r["start"], r["end"])), len(text)]
+            spans.append(own)
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        return [pa.array(map(len, texts), pa.int64()),
+                pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())]
+
+    return add_columns(texts.join(removed, "doc", "left").select("id", "text", "ranges"), "text",
+                       "n_bytes long, spans array<struct<start:long,end:long>>, kept binary", keep, drop=["text", "ranges"])

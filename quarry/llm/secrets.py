@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import text_blocks
-from quarry.session import ship_package
+from quarry.llm.batches import add_columns
 
 # Pattern, group holding the secret itself, and its least length. Letters of the names in
 # "assign" may have either case.
@@ -39,10 +37,7 @@ ALLOWED = re.compile(
 
 _WEIGHT = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
-SCHEMA = "id long, text string, spans array<struct<kind:string,start:long,end:long>>"
-ARROW_SCHEMA = pa.schema([
-    ("id", pa.int64()), ("text", pa.string()),
-    ("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))])
+SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
 def random_windows(text: str, least_bits: float) -> list[tuple[int, int]]:
@@ -91,26 +86,20 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``id``, ``text`` and the ``spans`` of its secrets.
+def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``spans``: kind, start and end of the secrets in each text.
 
     Kinds ``assign`` (a value given to a password, token or key), ``access`` (access key ids)
     and ``hex`` come from patterns. ``random_hex`` and ``random_base64`` come from the entropy
     of sliding windows over long strings, unless the string is on the allow-list or lies in a
     span found by pattern. Positions count characters, ends are exclusive. A null text has no
-    spans; other columns are ignored.
+    spans; a column that is called ``spans`` already is replaced.
     """
-    ship_package(docs.sparkSession)
+    def scan(block: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(text or "")]
+                          for text in block.column(text_col).to_pylist()], SPANS)]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            spans = [[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(text or "")]
-                     for text in block.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("id"), block.column("text"), pa.array(spans, ARROW_SCHEMA.field("spans").type)],
-                schema=ARROW_SCHEMA)
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(scan, SCHEMA)
+    return add_columns(docs, text_col, "spans array<struct<kind:string,start:long,end:long>>", scan)
 
 
 def redacted(text: F.Column, spans: F.Column, mask: str = "<secret>") -> F.Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import as_bytes, text_blocks
 from quarry.llm.components import connected_components, spanning_links
-from quarry.session import ship_package
+from quarry.session import checkpoint_dir, ship_package
 
 SEED = 42
 MAX_DISTANCE = 2
@@ -121,6 +121,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be 0 to {MAX_DISTANCE}")
+    checkpoint_dir(docs.sparkSession)
     hashed = simhash(docs, shingle_words, id_col, text_col).checkpoint()
     distinct = hashed.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     gathered = (distinct.select("fingerprint", F.explode(anchors(F.col("fingerprint"))).alias("anchor"))
