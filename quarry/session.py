@@ -7,6 +7,10 @@ and never invent a machine-local folder on their own.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -37,26 +41,26 @@ def build_session(master: str | None = None, app_name: str = "quarry",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
+    """The session's checkpoint folder, which all executors must share.
+
+    A session that runs in one process gets a temporary folder when none is configured;
+    on a cluster that is an error.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         conf = spark.conf.get(CHECKPOINT_CONF, None)
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir for the session")
     return found.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_dir(spark)
-
-
 def output_dir(spark: SparkSession) -> str:
     """Root folder for tables written by analyses.
 
@@ -80,10 +84,6 @@ def ship_package(spark: SparkSession) -> None:
     name, so workers must be able to import it whatever their working folder.
     The package is zipped and handed to ``addPyFile``, Spark's own code shipping.
     """
-    import os
-    import tempfile
-    import zipfile
-
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
     root = os.path.dirname(os.path.abspath(__file__))
