@@ -7,8 +7,8 @@ vocabulary entries themselves; the others are merged from single bytes with a he
 from __future__ import annotations
 
 import base64
-import heapq
 import os
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -22,7 +22,7 @@ from quarry.llm.batches import add_columns, ranges
 # Contractions, then words, numbers and other signs with one space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens whose ids a task remembers.
+# Pre-tokens whose ids a worker remembers, in each of two generations.
 REMEMBERED = 200_000
 
 
@@ -89,6 +89,10 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(by_rank), dtype=np.uint8)
         self.lengths = np.array([len(k) for k in by_rank], dtype=np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
+        # Ranks of all pairs of single bytes, where merging begins.
+        self.byte_pairs = [ranks.get(bytes((a, b))) for a in range(256) for b in range(256)]
+        self.recent: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -96,6 +100,22 @@ class Vocabulary:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(key): int(rank) for key, rank in map(bytes.split, lines)})
 
+    def resolve(self, pieces: list[str]) -> dict[str, tuple[int, ...]]:
+        """A dictionary with the token ids of all given pre-tokens, and maybe others.
+
+        What was needed lately is remembered: when the recent generation is full it becomes the
+        older one, from which entries come back when they are needed again.
+        """
+        if missing := set(pieces).difference(self.recent):
+            if len(self.recent) > REMEMBERED:
+                self.older, self.recent = self.recent, {}
+                missing = set(pieces)
+            again = missing.intersection(self.older)
+            self.recent.update((p, self.older[p]) for p in again)
+            new = list(missing - again)
+            self.recent.update(zip(new, self.encode_pieces([p.encode() for p in new])))
+        return self.recent
+
     def encode_pieces(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
         """Token ids of each pre-token."""
         places = self.place(pieces)
@@ -104,26 +124,34 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Join the neighbouring parts of lowest rank, leftmost first, as long as any join exists."""
-        n, ranks = len(piece), self.ranks
+        n, rank_of = len(piece), self.ranks.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(ranks[piece[i:i + 2]], i, i + 2) for i in range(n - 1) if piece[i:i + 2] in ranks]
-        heapq.heapify(heap)
+        # A pair of parts is one integer made of its rank, start and end, which sorts by rank, then start.
+        width = n.bit_length()
+        mask = (1 << width) - 1
+        byte_pairs = self.byte_pairs
+        heap = [(rank << width | i) << width | i + 2 for i, (a, b) in enumerate(zip(piece, piece[1:]))
+                if (rank := byte_pairs[a << 8 | b]) is not None]
+        heapify(heap)
         while heap:
-            _, start, end = heapq.heappop(heap)
+            pair = heappop(heap)
+            start, end = pair >> width & mask, pair & mask
             middle = after[start]
             if not start < middle < n or after[middle] != end:
                 continue  # one of the two parts has been joined otherwise
             after[start], after[middle] = end, -1
             if end < n:
                 before[end] = start
-                if (rank := ranks.get(piece[start:after[end]])) is not None:
-                    heapq.heappush(heap, (rank, start, after[end]))
-            if start and (rank := ranks.get(piece[before[start]:end])) is not None:
-                heapq.heappush(heap, (rank, before[start], end))
+                further = after[end]
+                if (rank := rank_of(piece[start:further])) is not None:
+                    heappush(heap, (rank << width | start) << width | further)
+            if start and (rank := rank_of(piece[(left := before[start]):end])) is not None:
+                heappush(heap, (rank << width | left) << width | end)
         ids, start = [], 0
         while start < n:
-            ids.append(ranks[piece[start:after[start]]])
-            start = after[start]
+            end = after[start]
+            ids.append(rank_of(piece[start:end]))
+            start = end
         return tuple(ids)
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,18 +174,13 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
     ``tokens`` already is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    known: dict[str, tuple[int, ...]] = {}
 
     def encode(block: pa.RecordBatch) -> list[pa.Array]:
         split = regex.compile(pattern).findall
         ids, ends = [], [0]
         for text in block.column(text_col).to_pylist():
             pieces = split(text or "")
-            if new := list(set(pieces).difference(known)):
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    new = list(set(pieces))
-                known.update(zip(new, shared.value.encode_pieces([p.encode() for p in new])))
+            known = shared.value.resolve(pieces)
             ids.append(np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), dtype=np.int32))
             ends.append(ends[-1] + len(ids[-1]))
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))]
