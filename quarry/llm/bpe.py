@@ -110,9 +110,8 @@ class Vocabulary:
             if len(self.recent) > REMEMBERED:
                 self.older, self.recent = self.recent, {}
                 missing = set(pieces)
-            again = missing.intersection(self.older)
-            self.recent.update((p, self.older[p]) for p in again)
-            new = list(missing - again)
+            self.recent.update((p, self.older[p]) for p in missing if p in self.older)
+            new = list(missing.difference(self.recent))
             self.recent.update(zip(new, self.encode_pieces([p.encode() for p in new])))
         return self.recent
 
