@@ -24,6 +24,8 @@ from quarry.session import ship_package
 # A subtree is site template from this many different pages and this share of the host's on.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1
+# Parts into which the pages of each host are dealt, so that no task gets all of a large one.
+HOST_PARTS = 64
 
 TOKEN = re.compile(
     rb"<!--.*?(?:-->|\Z)"
@@ -188,11 +190,13 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     """
     host = F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST")))
     templates = (site_templates(pages.select(host.alias("host"), F.col(html_col).alias("html")))
-                 .select(F.col("host").alias("_host"), F.col("templates").alias("_templates")))
+                 .select(F.col("host").alias("_host"), F.col("templates").alias("_templates"),
+                         F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("_part")))
+    parted = pages.withColumns({"_host": host, "_part": F.pmod(F.hash(url_col, F.octet_length(html_col)), F.lit(HOST_PARTS))})
 
     def extract(block: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([main_text(source, frozenset(known or ())) for source, known in
                           zip(as_bytes(block.column(html_col)), block.column("_templates").to_pylist())], pa.string())]
 
-    return add_columns(pages.withColumn("_host", host).join(templates, "_host", "left"), html_col, "text string",
-                       extract, drop=[html_col, "_host", "_templates"])
+    return add_columns(parted.join(templates, ["_host", "_part"], "left"), html_col, "text string",
+                       extract, drop=[html_col, "_host", "_part", "_templates"])
