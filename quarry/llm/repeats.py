@@ -302,9 +302,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns = [table.column(c).to_numpy() for c in ("doc", "first", "count")]
             yield from _compare(*columns, table.column("data").to_pylist())
 
+    def dealt_anew(found: DataFrame) -> DataFrame:
+        # With an exchange of its own right below the join, adaptive execution can split the
+        # copies of one text over several tasks.
+        return found.withColumn("doc", F.col("doc").bitwiseXOR(F.lit(0).cast("long")))
+
     marks = (texts.mapInArrow(list_anchors, "key long, data binary").repartition("key").sortWithinPartitions("key")
              .mapInArrow(decide, "doc long, mark binary").groupBy("doc").agg(F.collect_list("mark").alias("marks")))
-    removed = (texts.join(marks, "doc").mapInArrow(cut, "key long, doc long, first long, count long, data binary")
+    removed = (texts.join(dealt_anew(marks), "doc").mapInArrow(cut, "key long, doc long, first long, count long, data binary")
                .repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, start long, end long")
                .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")))
 
@@ -323,5 +328,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return [pa.array(map(len, texts), pa.int64()),
                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())]
 
-    return add_columns(texts.join(removed, "doc", "left").select("id", "text", "ranges"), "text",
+    return add_columns(texts.join(dealt_anew(removed), "doc", "left").select("id", "text", "ranges"), "text",
                        "n_bytes long, spans array<struct<start:long,end:long>>, kept binary", keep, drop=["text", "ranges"])
