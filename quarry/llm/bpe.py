@@ -9,7 +9,6 @@ from __future__ import annotations
 import base64
 import os
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from quarry.llm.batches import add_columns, ranges
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pre-tokens whose ids a worker remembers, in each of two generations.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 
 class PerfectHash:
@@ -91,8 +90,9 @@ class Vocabulary:
         self.starts = np.cumsum(self.lengths) - self.lengths
         # Ranks of all pairs of single bytes, where merging begins.
         self.byte_pairs = [ranks.get(bytes((a, b))) for a in range(256) for b in range(256)]
-        self.recent: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        # Token ids as bytes of 32-bit integers, which join faster than tuples.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -100,7 +100,7 @@ class Vocabulary:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(key): int(rank) for key, rank in map(bytes.split, lines)})
 
-    def resolve(self, pieces: list[str]) -> dict[str, tuple[int, ...]]:
+    def resolve(self, pieces: list[str]) -> dict[str, bytes]:
         """A dictionary with the token ids of all given pre-tokens, and maybe others.
 
         What was needed lately is remembered: when the recent generation is full it becomes the
@@ -115,13 +115,13 @@ class Vocabulary:
             self.recent.update(zip(new, self.encode_pieces([p.encode() for p in new])))
         return self.recent
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """Token ids of each pre-token."""
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each pre-token, as the bytes of little-endian 32-bit integers."""
         places = self.place(pieces)
-        return [(rank,) if self.key_at[at] == piece else self.merge(piece)
+        return [rank.to_bytes(4, "little") if self.key_at[at] == piece else self.merge(piece)
                 for piece, at, rank in zip(pieces, places.tolist(), self.rank_at[places].tolist())]
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> bytes:
         """Join the neighbouring parts of lowest rank, leftmost first, as long as any join exists."""
         n, rank_of = len(piece), self.ranks.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -149,9 +149,9 @@ class Vocabulary:
         ids, start = [], 0
         while start < n:
             end = after[start]
-            ids.append(rank_of(piece[start:end]))
+            ids.append(rank_of(piece[start:end]).to_bytes(4, "little"))
             start = end
-        return tuple(ids)
+        return b"".join(ids)
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all tokens in a row, and the length of each."""
@@ -180,7 +180,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
         for text in block.column(text_col).to_pylist():
             pieces = split(text or "")
             known = shared.value.resolve(pieces)
-            ids.append(np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), dtype=np.int32))
+            ids.append(np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<i4"))
             ends.append(ends[-1] + len(ids[-1]))
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))]
 
