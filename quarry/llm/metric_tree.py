@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from quarry.session import ship_package
 
-PAGE = 64  # entries of a node
+PAGE = 64  # entries of an inner node
+LEAF = 1024  # vectors of a leaf
 SHARD = 1 << 15  # vectors of a tree
 QUERY_BLOCK = 1 << 14  # queries that one pass over the vectors answers
 LARGEST = 1 << 28  # components from this size on would overflow the scores
@@ -37,10 +38,13 @@ class Node:
 class MTree:
     """An M-tree over integer vectors (rows of ``vectors``), built from the top."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest_query2: int = 0):
+        self.ids = ids
         squares = (vectors ** 2).sum(axis=1)
         self.length2 = int(squares.max())
+        # Floating point multiplies faster, and is exact as long as the scores fit 52 bits.
+        exact = max(self.length2, longest_query2) < 1 << 52
+        self.vectors = vectors.astype(np.float64) if exact else vectors
         self.points = np.column_stack((vectors, np.sqrt(self.length2 - squares)))
         self.root_pivot = 0
         self.root = self._build(np.arange(len(ids)), 0)
@@ -49,7 +53,7 @@ class MTree:
         return np.linalg.norm(self.points[members] - self.points[pivot], axis=1)
 
     def _build(self, members: np.ndarray, pivot: int) -> Node:
-        if len(members) <= PAGE:
+        if len(members) <= LEAF:
             return Node(members, self._distances(members, pivot))
         pivots = members[np.linspace(0, len(members) - 1, PAGE).astype(np.int64)]
         squares = (self.points[pivots] ** 2).sum(axis=1)
@@ -87,7 +91,10 @@ class MTree:
             least = np.abs(pivot_distance - node.parent_distance)
             if node.radius is None:
                 entries = node.entries[least <= limit]
-                scores = self.vectors[entries] @ query
+                scores = (self.vectors[entries] @ query).astype(np.int64)
+                if len(best) == k:
+                    good = scores >= best[0][0]
+                    entries, scores = entries[good], scores[good]
                 for score, vec_id in zip(scores.tolist(), self.ids[entries].tolist()):
                     if vec_id == own_id:
                         continue
@@ -157,8 +164,9 @@ def largest_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5, s
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, asked = shared.value
             best: list[list[tuple[int, int]]] = [[] for _ in ids]
+            longest2 = int((asked ** 2).sum(axis=1).max(initial=0))
             for shard in _shards(batches, asked.shape[1]):
-                tree = MTree(*shard)
+                tree = MTree(*shard, longest2)
                 for own_id, query, own in zip(ids, asked, best):
                     tree.search(own_id, query, k, own)
             yield pa.RecordBatch.from_pylist(
