@@ -33,7 +33,7 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by sa 4 0": "cc-by-sa",
 }
-LEAST_COVERED = 0.75  # share of a notice's word triples
+LEAST_COVERED = 0.65  # share of a notice's word triples; one strange word breaks two or three
 MAX_SHIFT = 3  # words added or left out between two parts of one place
 
 
