@@ -17,7 +17,7 @@ from quarry.operators import stats
 from quarry.operators.features import fit_target_encoding, minmax_scale, one_hot_arrays
 from quarry.operators.geometry import polygon_centroids
 from quarry.operators.relational import zero_filled_counts
-from quarry.sources.sinks import write_table
+from quarry.sources.sinks import scoped_name, write_table
 from quarry.sources.tables import read_table
 
 # Whole-value recodes applied to farm country names before matching the dimension.
@@ -76,7 +76,7 @@ def enriched(spark: SparkSession, data_dir: str, row_key: bool = False) -> DataF
 
 def climate_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich every farm record and write the enriched table."""
-    return write_table(enriched(spark, data_dir), "climate_enriched")
+    return write_table(enriched(spark, data_dir), scoped_name("climate_enriched", data_dir))
 
 
 def latitude_band_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from quarry.operators.features import class_weights, label_index
 from quarry.operators.ordering import best_per_group
 from quarry.operators.sampling import sample_per_group
 from quarry.session import ship_package
-from quarry.sources.sinks import scoped_name, table_location, write_table
+from quarry.sources.sinks import path_exists, scoped_name, table_location, write_table
 from quarry.sources.tables import read_table
 
 SIZE = 75
@@ -50,7 +50,7 @@ def face_images_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded image rows; undecodable files are skipped and counted in a side table."""
     rows = decoded_with_errors(spark, data_dir).checkpoint(eager=True)
     write_table(rows.where(F.col("error").isNotNull()).groupBy("error")
-                .agg(F.count(F.lit(1)).alias("n_files")), "face_images_skipped")
+                .agg(F.count(F.lit(1)).alias("n_files")), scoped_name("face_images_skipped", data_dir))
     return rows.where(F.col("error").isNull()).drop("error")
 
 
@@ -117,7 +117,7 @@ def emotion_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().overwrite().save(table_location(spark, scoped_name(MODEL_NAME, data_dir)))
     history = model.stages[-1].summary.objectiveHistory
     write_table(spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)],
-                                      "iteration int, loss double"), "emotion_classifier_history")
+                                      "iteration int, loss double"), scoped_name("emotion_classifier_history", data_dir))
     test = _with_index(all_crops.where(F.col("split") == "test"), index)
     rows = (_scored(model, train).select(F.lit("train").alias("split"), "label_index", "probs", "pred_index")
             .unionByName(_scored(model, test).select(F.lit("test").alias("split"), "label_index", "probs",
@@ -132,11 +132,9 @@ def emotion_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier, fitted first when none has been saved yet."""
     path = table_location(spark, scoped_name(MODEL_NAME, data_dir))
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         emotion_classifier_train(spark, data_dir).collect()
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import round_half_up, safe_divide
 from quarry.operators.ordering import best_per_group, top_n
 from quarry.operators.relational import materialize, reuse_view
-from quarry.sources.sinks import write_table
+from quarry.sources.sinks import scoped_name, write_table
 from quarry.sources.tables import read_table
 
 LEADER_COUNT = 15
@@ -57,13 +57,17 @@ def leaderboard(seasons: DataFrame, n: int = LEADER_COUNT) -> DataFrame:
     return ranked.select("rank", "player_name", "weighted_score")
 
 
-def _leaders_view(data_dir: str) -> str:
-    return "player_leaders_" + hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+def _leaders_view(spark: SparkSession, data_dir: str) -> str:
+    """A view name tied to the files of the player table, so that new data gives a new view."""
+    files = (read_table(spark, data_dir, "player_seasons")
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    state = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    return "player_leaders_" + hashlib.sha1(f"{data_dir} {state}".encode()).hexdigest()[:12]
 
 
 def leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of ``data_dir``, computed once per session and reused."""
-    view = _leaders_view(data_dir)
+    view = _leaders_view(spark, data_dir)
     found = reuse_view(spark, view)
     if found is not None:
         return found
@@ -185,9 +189,9 @@ def leader_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Season text: four digits, a hyphen and two digits.
-SEASON_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
+SEASON_PATTERN = r"^[0-9]{4}-[0-9]{2}\z"
 # Draft number: NULL, exactly 'Undrafted', or ASCII digits only.
-DRAFT_PATTERN = r"^[0-9]+$"
+DRAFT_PATTERN = r"^[0-9]+\z"
 
 
 def split_valid_seasons(seasons: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -206,8 +210,8 @@ def split_valid_seasons(seasons: DataFrame) -> tuple[DataFrame, DataFrame]:
 def player_seasons_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw player seasons, write the clean table and the quarantine table."""
     clean, quarantine = split_valid_seasons(read_table(spark, data_dir, "player_seasons"))
-    write_table(quarantine, "player_seasons_quarantine")
-    return write_table(clean, "player_seasons_clean")
+    write_table(quarantine, scoped_name("player_seasons_quarantine", data_dir))
+    return write_table(clean, scoped_name("player_seasons_clean", data_dir))
 
 
 # Checking SQL (DuckDB dialect) over the raw table, used to check the leaderboard.

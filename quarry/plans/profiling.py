@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import profile
-from quarry.operators.sampling import sample_exact
+from quarry.operators.sampling import sample_exact, with_content_key
 from quarry.sources.schemas import PROFILED_TABLES
 from quarry.sources.tables import ROW_KEY, read_table
 
@@ -81,7 +81,7 @@ def _window(cols, descending: bool):
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 3, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` farm climate rows, uniformly without replacement."""
-    df = read_table(spark, data_dir, "farm_climate", row_key=True)
+    df = with_content_key(read_table(spark, data_dir, "farm_climate"), ROW_KEY)
     return sample_exact(df, n, seed, ROW_KEY).drop(ROW_KEY)
 
 

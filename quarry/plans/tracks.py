@@ -21,7 +21,7 @@ from quarry.operators.ordering import exact_quantiles, rank_rows, top_n
 from quarry.operators.relational import zero_filled_counts
 from quarry.operators.sampling import resample_with_replacement
 from quarry.operators.stats import corr_matrix, pair_bins
-from quarry.sources.sinks import write_table
+from quarry.sources.sinks import scoped_name, write_table
 from quarry.sources.tables import ROW_KEY, read_table
 
 AUDIO_FEATURES = ["danceability", "energy", "loudness", "tempo", "speechiness", "acoustics",
@@ -54,7 +54,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_tracks_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every chart row and write the table."""
-    return write_table(clean(spark, data_dir).drop(ROW_KEY), "chart_tracks_clean")
+    return write_table(clean(spark, data_dir).drop(ROW_KEY), scoped_name("chart_tracks_clean", data_dir))
 
 
 def select_hits(rows: DataFrame) -> DataFrame:

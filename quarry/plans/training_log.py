@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.curves import latest_per_epoch, training_curves as curves, upsert_latest
-from quarry.sources.sinks import table_location
+from quarry.sources.sinks import scoped_name, table_location
 from quarry.sources.tables import read_table
 
 
 def training_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the training log into the table keyed by run and epoch; return the table."""
-    return upsert_latest(spark, read_table(spark, data_dir, "fit_history"), table_location(spark, "training_log"))
+    return upsert_latest(spark, read_table(spark, data_dir, "fit_history"), table_location(spark, scoped_name("training_log", data_dir)))
 
 
 def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,25 @@ what follows.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import output_dir
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``. Any other failure than a missing path is raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/{name}"
 
@@ -31,5 +45,4 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
 def scoped_name(name: str, data_dir: str) -> str:
     """A table or model name tied to one input folder, so artefacts fitted on one folder
     are never read back for another."""
-    import hashlib
     return f"{name}_{hashlib.sha1(data_dir.encode()).hexdigest()[:10]}"

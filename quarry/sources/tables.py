@@ -9,8 +9,9 @@ to stay repeatable whatever the partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.sources.schemas import SCHEMAS
 
@@ -40,16 +41,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str, row_key: bool = Fa
 NA_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "n/a", "-NaN", "#N/A"]
 
 
+# Types tried for a text column, in order, and what a value of each looks like.
+_CSV_TYPES = {"bigint": r"^[+-]?[0-9]{1,18}\z", "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+              "boolean": r"^(?i:true|false)\z", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, na_tokens=NA_TOKENS) -> DataFrame:
-    """Read a header CSV file; with no schema the types are inferred. Cells equal to one
-    of ``na_tokens`` become NULL."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if f.dataType.simpleString() == "string":
-            c = F.when(~c.isin(*na_tokens), c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    """Read a header CSV file. Cells equal to one of ``na_tokens`` become NULL.
+
+    Without a schema, a column gets the first type that fits all its other cells: whole number,
+    number, boolean, date, else text. A column without values is text.
+    """
+    df = spark.read.option("header", True).option("escape", '"').csv(path)
+    values = [F.when(~F.col(f"`{c}`").isin(*na_tokens), F.col(f"`{c}`")).alias(c) for c in df.columns]
+    df = df.select(*values)
+    if schema is not None:
+        schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        kinds = [f.dataType for f in schema.fields]
+    else:
+        def fit(cell: Column, kind: str, pattern: str) -> Column:
+            return F.bool_and(F.when(cell.isNotNull(), cell.rlike(pattern) & cell.try_cast(kind).isNotNull()))
+
+        fits = df.select(*(fit(F.col(f"`{c}`"), kind, pattern) for c in df.columns for kind, pattern in _CSV_TYPES.items())).first()
+        n = len(_CSV_TYPES)
+        kinds = [next((kind for kind, fit in zip(_CSV_TYPES, fits[i * n:i * n + n]) if fit), "string")
+                 for i in range(len(df.columns))]
+    return df.select(*(F.col(f"`{c}`").try_cast(kind).alias(c) for c, kind in zip(df.columns, kinds)))

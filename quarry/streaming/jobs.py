@@ -1,8 +1,8 @@
 """Streaming versions of two analyses over tables that arrive as appended files.
 
 Both read the table's files as a file stream with the declared schema, keep their
-progress in a checkpoint under the session's shared checkpoint folder and write their
-running result to a table, so a stopped job resumes where it stopped: files already
+progress beside the written tables, whose folder outlives the application, and write
+their running result to a table, so a stopped job resumes where it stopped: files already
 committed are not read again, and a replayed batch rewrites the same result.
 """
 
@@ -13,10 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.curves import latest_per_epoch, training_curves, upsert_latest, LOG_COLUMNS
-from quarry.session import checkpoint_dir
+from quarry.operators.curves import CURVE_SCHEMA, LOG_COLUMNS, latest_per_epoch, training_curves, upsert_latest
 from quarry.sources.schemas import SCHEMAS
-from quarry.sources.sinks import table_location
+from quarry.sources.sinks import path_exists, table_location
 
 
 def _tag(data_dir: str) -> str:
@@ -24,9 +23,10 @@ def _tag(data_dir: str) -> str:
 
 
 def file_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The files ``<name>*.parquet`` of ``data_dir`` as a stream with the declared schema."""
+    """The table's files as a stream with the declared schema: ``<name>*.parquet`` in
+    ``data_dir``, each a file or a folder of part files."""
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def run_hit_counts(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str,
@@ -48,7 +48,7 @@ def hit_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of top-10 rows and all rows per coarse genre over arriving chart files."""
     tag = _tag(data_dir)
     result = table_location(spark, f"hit_counts_stream_{tag}")
-    run_hit_counts(spark, data_dir, result, f"{checkpoint_dir(spark)}/streams/hit_counts_{tag}")
+    run_hit_counts(spark, data_dir, result, table_location(spark, f"progress/hit_counts_{tag}"))
     return spark.read.schema("genre_new string, hits long, rows long").parquet(result)
 
 
@@ -63,11 +63,10 @@ def run_training_curves(spark: SparkSession, source_dir: str, log_path: str, res
         log = upsert_latest(session, rows, log_path)
         touched = log.join(runs, "run", "left_semi")
         fresh = training_curves(latest_per_epoch(touched))
-        try:
-            old = session.read.parquet(result_path).join(runs, "run", "left_anti")
+        merged = fresh
+        if path_exists(session, result_path):
+            old = session.read.schema(CURVE_SCHEMA).parquet(result_path).join(runs, "run", "left_anti")
             merged = old.unionByName(fresh)
-        except Exception:
-            merged = fresh
         merged.checkpoint(eager=True).write.mode("overwrite").parquet(result_path)
 
     query = (file_stream(spark, source_dir, name).writeStream.foreachBatch(write)
@@ -80,6 +79,5 @@ def training_curves_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tag = _tag(data_dir)
     result = table_location(spark, f"training_curves_stream_{tag}")
     run_training_curves(spark, data_dir, table_location(spark, f"training_log_stream_{tag}"), result,
-                        f"{checkpoint_dir(spark)}/streams/training_curves_{tag}")
-    from quarry.operators.curves import CURVE_SCHEMA
+                        table_location(spark, f"progress/training_curves_{tag}"))
     return spark.read.schema(CURVE_SCHEMA).parquet(result)
