@@ -1,8 +1,7 @@
 """A small PNG decoder (zlib + numpy) used inside Spark tasks.
 
-Supports 8-bit non-interlaced grayscale, gray+alpha, RGB, RGBA and palette images, the
-forms face image folders hold. Anything else, a truncated file, a bad checksum or a
-non-PNG file raises ``ValueError``, which the caller turns into a skipped row.
+Supports every colour type, bit depth and interlacing. A truncated or malformed file, a bad
+checksum or a non-PNG file raises ``ValueError``, which the caller turns into a skipped row.
 """
 
 from __future__ import annotations
@@ -15,6 +14,10 @@ import numpy as np
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of each PNG colour type.
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Bit depths that each colour type allows.
+DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# First column and row, and steps between columns and rows, of the seven interlaced images.
+INTERLACED = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 
 
 def _chunks(data: bytes):
@@ -36,72 +39,87 @@ def _chunks(data: bytes):
     raise ValueError("missing end chunk")
 
 
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
-    rows = raw.reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    for r in range(height):
-        kind = rows[r, 0]
-        line = rows[r, 1:].astype(np.int32)
+def _unfilter(rows: np.ndarray, step: int) -> np.ndarray:
+    """Undo the filter named by each row's first byte; ``step`` is the bytes from pixel to pixel."""
+    out = np.zeros((len(rows) + 1, rows.shape[1] - 1), dtype=np.uint8)  # starts with a row of zeros
+    for r, row in enumerate(rows):
+        kind, line, above = int(row[0]), row[1:], out[r]
         if kind == 0:
-            cur = line
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind in (1, 3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                if kind == 1:
-                    pred = left
-                elif kind == 3:
-                    pred = (left + prev[i]) >> 1
+            out[r + 1] = line
+        elif kind == 1:  # difference from the pixel to the left
+            out[r + 1] = np.cumsum(line.reshape(-1, step), axis=0, dtype=np.uint8).reshape(-1)
+        elif kind == 2:  # from the pixel above
+            out[r + 1] = line + above
+        elif kind in (3, 4):  # from their mean, or from the neighbour nearest to left + above - corner
+            up, done = [0] * step + above.tolist(), [0] * step
+            for i, value in enumerate(line.tolist()):
+                left, high, corner = done[i], up[i + step], up[i]
+                if kind == 3:
+                    near = (left + high) >> 1
                 else:
-                    up_left = prev[i - bpp] if i >= bpp else 0
-                    p = left + prev[i] - up_left
-                    pa, pb, pc = abs(p - left), abs(p - prev[i]), abs(p - up_left)
-                    pred = left if pa <= pb and pa <= pc else (prev[i] if pb <= pc else up_left)
-                cur[i] = (line[i] + pred) & 0xFF
+                    near = min((left, high, corner), key=lambda v: abs(left + high - corner - v))
+                done.append(value + near & 255)
+            out[r + 1] = done[step:]
         else:
             raise ValueError("unknown filter")
-        out[r] = cur
-        prev = cur
-    return out
+    return out[1:]
+
+
+def _samples(rows: np.ndarray, width: int, samples: int, depth: int) -> np.ndarray:
+    """Unpack rows of bytes to sample values, ``height x width x samples``."""
+    if depth == 16:
+        values = rows.reshape(len(rows), -1, 2).astype(np.uint16) @ np.array([256, 1], dtype=np.uint16)
+    elif depth == 8:
+        values = rows
+    else:
+        bits = np.unpackbits(rows, axis=1).reshape(len(rows), -1, depth)
+        values = (bits @ (1 << np.arange(depth)[::-1])).astype(np.uint16)
+    return values[:, :width * samples].reshape(len(rows), width, samples)
 
 
 def decode_png(data: bytes) -> tuple[int, int, int, np.ndarray]:
     """Decode to ``(height, width, channels, pixels)``: channels 1 (gray) or 3 (RGB);
-    pixels are uint8 values row by row with channels interleaved."""
+    pixels are uint8 values row by row with channels interleaved. Other depths are scaled to
+    0-255, transparency is left out. Anything that isn't a valid PNG raises ``ValueError``."""
     if not data or data[:8] != SIGNATURE:
         raise ValueError("not a PNG file")
     header, idat, palette = None, [], None
     for kind, body in _chunks(data):
-        if kind == b"IHDR":
+        if kind == b"IHDR" and len(body) == 13:
             header = struct.unpack(">IIBBBBB", body)
         elif kind == b"IDAT":
             idat.append(body)
         elif kind == b"PLTE":
+            if len(body) % 3:
+                raise ValueError("bad palette")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
     if header is None or not idat:
         raise ValueError("missing image data")
-    width, height, depth, color, _, _, interlace = header
-    if depth != 8 or interlace != 0 or color not in CHANNELS:
-        raise ValueError("unsupported PNG form")
-    samples = CHANNELS[color]
-    stride = width * samples
+    width, height, depth, color, compression, filtering, interlace = header
+    if depth not in DEPTHS.get(color, ()) or compression or filtering or interlace > 1 or not width or not height:
+        raise ValueError("bad header")
     try:
         raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
     except zlib.error as exc:
         raise ValueError("bad compressed data") from exc
-    if raw.size != height * (stride + 1):
+    samples = CHANNELS[color]
+    grids = INTERLACED if interlace else [(0, 0, 1, 1)]
+    shapes = [(len(range(y, height, dy)), len(range(x, width, dx))) for x, y, dx, dy in grids]
+    strides = [-(-w * samples * depth // 8) + 1 for _, w in shapes]
+    sizes = [h * s if w else 0 for (h, w), s in zip(shapes, strides)]
+    if raw.size != sum(sizes):
         raise ValueError("wrong data size")
-    img = _unfilter(raw, height, stride, samples).reshape(height, width, samples)
+    img, begin = np.zeros((height, width, samples), dtype=np.uint16), 0
+    for (x, y, dx, dy), (_, w), stride, size in zip(grids, shapes, strides, sizes):
+        if size:
+            rows = _unfilter(raw[begin:begin + size].reshape(-1, stride), max(1, samples * depth // 8))
+            img[y::dy, x::dx] = _samples(rows, w, samples, depth)
+        begin += size
     if color == 3:
-        if palette is None:
-            raise ValueError("missing palette")
+        if palette is None or img.max() >= len(palette):
+            raise ValueError("colour missing in the palette")
         img = palette[img[:, :, 0]]
-    elif color == 4:
-        img = img[:, :, :1]
-    elif color == 6:
-        img = img[:, :, :3]
-    channels = img.shape[2]
-    return height, width, channels, img.reshape(-1)
+    else:
+        most = (1 << depth) - 1
+        img = ((img[:, :, :3 if samples > 2 else 1].astype(np.uint32) * 255 + most // 2) // most).astype(np.uint8)
+    return height, width, img.shape[2], img.reshape(-1)
