@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numeric import nan_to_null
 from quarry.operators import stats
 from quarry.operators.features import fit_target_encoding, minmax_scale, one_hot_arrays
 from quarry.operators.geometry import polygon_centroids
@@ -79,6 +80,14 @@ def climate_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(enriched(spark, data_dir), scoped_name("climate_enriched", data_dir))
 
 
+def climate_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of crop yield and economic impact per year, for every country and crop."""
+    measures = {"yield": nan_to_null("crop_yield_mt_per_ha"), "impact": nan_to_null("economic_impact_million_usd")}
+    return farm(spark, data_dir).groupBy("country", "crop_type").agg(
+        *(column for name, value in measures.items() for column in (
+            F.regr_slope(value, F.col("year")).alias(f"{name}_slope"), F.count(value).alias(f"n_{name}"))))
+
+
 def latitude_band_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries whose centroid latitude lies in each right-closed band, for 10- and
     40-degree bands from -90."""
@@ -466,3 +475,14 @@ SELECT g."column", g.bin,
        coalesce(c.n, 0) AS n
 FROM g LEFT JOIN c USING ("column", bin)
 """
+
+CLIMATE_TREND_SLOPES_SQL = f"""
+WITH f AS (
+  SELECT country, crop_type, year, CASE WHEN NOT isnan(crop_yield_mt_per_ha) THEN crop_yield_mt_per_ha END AS y,
+         CASE WHEN NOT isnan(economic_impact_million_usd) THEN economic_impact_million_usd END AS i
+  FROM {_RECODED})
+SELECT country, crop_type,
+       CASE WHEN count(DISTINCT year) FILTER (y IS NOT NULL) > 1 THEN regr_slope(y, year) END AS yield_slope, count(y) AS n_yield,
+       CASE WHEN count(DISTINCT year) FILTER (i IS NOT NULL) > 1 THEN regr_slope(i, year) END AS impact_slope, count(i) AS n_impact
+FROM f GROUP BY country, crop_type
+"""

@@ -216,6 +216,39 @@ def artist_hit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                                "rank_by_followers")
 
 
+def artist_breakout_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists ranked by popularity above what their followers suggest.
+
+    The expectation is a straight line of mean popularity on the logarithm of followers, over
+    all artists whose followers are known; the others are listed without a rank.
+    """
+    followers = F.max(F.when(F.col("artist_followers") >= 0, F.col("artist_followers")))
+    artists = (clean(spark, data_dir).groupBy("artist").agg(followers.alias("followers"), F.avg("popularity").alias("popularity"))
+               .withColumn("log_followers", F.log1p("followers")))
+    known = artists.where("followers is not null")
+    slope = F.coalesce(known.select(F.regr_slope("popularity", "log_followers")).scalar(), F.lit(0.0))
+    mean_x, mean_y = (known.select(F.avg(c)).scalar() for c in ("log_followers", "popularity"))
+    placed = (artists.withColumn("expected_popularity", mean_y + slope * (F.col("log_followers") - mean_x))
+              .withColumn("surplus", F.col("popularity") - F.col("expected_popularity"))
+              .withColumn("_order", F.round("surplus", 6)))
+    ranked = rank_rows(placed, [F.col("_order").desc_nulls_last(), F.col("artist").asc()], "rank")
+    return ranked.select("artist", "followers", "log_followers", "popularity", "expected_popularity", "surplus",
+                         F.when(F.col("surplus").isNotNull(), F.col("rank")).cast("int").alias("rank"))
+
+
+GLOBAL_CHART = "Global"
+
+
+def artist_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist: countries where hits charted, and the share of hits on the global chart."""
+    on_global = F.col("country") == GLOBAL_CHART
+    return hits(spark, data_dir).groupBy("artist").agg(
+        F.countDistinct(F.when(~on_global, F.col("country"))).alias("n_countries"),
+        F.countDistinct("title").alias("unique_hits"),
+        F.countDistinct(F.when(on_global, F.col("title"))).alias("global_hits")).withColumn(
+        "global_share", F.col("global_hits") / F.col("unique_hits"))
+
+
 SONG_KEYS = ["title", "album_single", "album", "release_season", "genre"]
 # Two artists compared by default (names as written in the charts).
 DEFAULT_ARTIST_A = "Vela Marrowind"
@@ -412,3 +445,23 @@ SELECT g.genre, s.release_season, coalesce(n.n, 0) / t.total AS share
 FROM g CROSS JOIN s LEFT JOIN n ON n.genre = g.genre AND n.release_season = s.release_season
 JOIN t ON t.genre = g.genre
 """
+
+ARTIST_COUNTRY_REACH_SQL = f"""
+SELECT artist, count(DISTINCT country) FILTER (country <> 'Global') AS n_countries, count(DISTINCT title) AS unique_hits,
+       count(DISTINCT title) FILTER (country = 'Global') AS global_hits,
+       count(DISTINCT title) FILTER (country = 'Global') / count(DISTINCT title) AS global_share
+FROM {_HITS_SQL} GROUP BY artist
+"""
+
+ARTIST_BREAKOUT_RANKING_SQL = f"""
+WITH a AS (
+  SELECT artist, max(artist_followers) FILTER (artist_followers >= 0) AS followers, avg(popularity) AS popularity
+  FROM {_CLEAN_SQL} GROUP BY artist),
+b AS (SELECT *, ln(1 + followers) AS log_followers FROM a),
+line AS (SELECT regr_slope(popularity, log_followers) AS slope, regr_intercept(popularity, log_followers) AS base FROM b),
+c AS (SELECT b.*, base + slope * log_followers AS expected_popularity FROM b, line)
+SELECT artist, followers, log_followers, popularity, expected_popularity, popularity - expected_popularity AS surplus,
+       CASE WHEN followers IS NOT NULL THEN CAST(row_number() OVER (
+         ORDER BY round(popularity - expected_popularity, 6) DESC NULLS LAST, artist) AS INTEGER) END AS rank
+FROM c
+"""

@@ -9,6 +9,7 @@ from quarry.plans import climate
 from tests.conftest import assert_same_rows, duck
 
 SQL_CHECKED = [
+    ("climate_trend_slopes", climate.CLIMATE_TREND_SLOPES_SQL),
     ("country_centroids", climate.COUNTRY_CENTROIDS_SQL),
     ("climate_enriched", climate.CLIMATE_ENRICHED_SQL),
     ("climate_yearly_trends", climate.CLIMATE_YEARLY_TRENDS_SQL),

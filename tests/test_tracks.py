@@ -11,6 +11,8 @@ from quarry.plans import tracks
 from tests.conftest import assert_same_rows, duck
 
 SQL_CHECKED = [
+    ("artist_country_reach", tracks.ARTIST_COUNTRY_REACH_SQL),
+    ("artist_breakout_ranking", tracks.ARTIST_BREAKOUT_RANKING_SQL),
     ("hit_songs", tracks.HIT_SONGS_SQL),
     ("hit_genre_counts", tracks.HIT_GENRE_COUNTS_SQL),
     ("hits_by_release_date", tracks.HITS_BY_RELEASE_DATE_SQL),
