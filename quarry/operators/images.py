@@ -11,11 +11,11 @@ pipeline.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,7 +111,7 @@ def pooled_gray_sql(size: int = 75, block: int = 5, prefix: str = "f") -> str:
 
 
 def _draw(seed: int, path: str, copy: int, what: str) -> float:
-    h = xxhash.xxh64(f"{seed}|{path}|{copy}|{what}".encode()).intdigest()
+    h = int.from_bytes(hashlib.blake2b(f"{seed}|{path}|{copy}|{what}".encode(), digest_size=8).digest(), "big")
     return (h >> 11) / float(1 << 53)
 
 

@@ -10,9 +10,10 @@ neural classifier, weighted by balanced class weights.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -218,7 +219,7 @@ def emotion_explanations(spark: SparkSession, data_dir: str, variants: int = VAR
     def explain(pdf: pd.DataFrame) -> pd.DataFrame:
         path = pdf["path"].iloc[0]
         x = np.asarray(pdf["pooled"].iloc[0], dtype=np.float64)
-        rng = np.random.default_rng(xxhash.xxh64(f"{seed}|{path}".encode()).intdigest())
+        rng = np.random.default_rng(int.from_bytes(hashlib.blake2b(f"{seed}|{path}".encode(), digest_size=8).digest(), "big"))
         masks = rng.integers(0, 2, size=(variants, n_seg))
         masks[0] = 1
         feats_v = masks[:, seg_of_cell] * x
