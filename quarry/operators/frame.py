@@ -117,13 +117,9 @@ def replace_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataF
 
 # ---- joins and whole-table statistics ---------------------------------------------
 
-def enrich(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, cols: Sequence[str],
-           max_broadcast_rows: int = 100_000) -> DataFrame:
-    """Left lookup on differently named keys; the right key is dropped. The dimension is
-    broadcast only when its row count is within ``max_broadcast_rows``."""
+def enrich(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, cols: Sequence[str]) -> DataFrame:
+    """Left lookup on differently named keys; the right key is dropped."""
     right = dim.select(F.col(right_on).alias("_rk"), *cols)
-    if dim.count() <= max_broadcast_rows:
-        right = F.broadcast(right)
     return df.join(right, df[left_on] == right["_rk"], "left").drop("_rk")
 
 

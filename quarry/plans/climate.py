@@ -29,9 +29,6 @@ MEASURES = ["average_temperature_c", "total_precipitation_mm", "co2_emissions_mt
             "pesticide_use_kg_per_ha", "fertilizer_use_kg_per_ha", "soil_health_index",
             "economic_impact_million_usd"]
 TARGET = "economic_impact_million_usd"
-# Largest country dimension that is broadcast to the farm rows; larger ones are joined
-# by shuffle.
-DIMENSION_BROADCAST_ROWS = 100_000
 
 
 def recode_country(df: DataFrame) -> DataFrame:
@@ -59,13 +56,9 @@ def country_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = read_table(spark, data_dir, "world_countries").select("admin", "continent")
-    dim = (countries.join(country_centroid_table(spark, data_dir), "admin", "left")
-           .select(F.col("admin").alias("_admin"), F.col("continent").alias("Continent"),
-                   "Latitude", "Longitude"))
-    # The dimension has one row per country; its size is checked before it is
-    # broadcast, so an unexpectedly large dimension falls back to a shuffle join.
-    size = countries.count()
-    return F.broadcast(dim) if size <= DIMENSION_BROADCAST_ROWS else dim
+    return (countries.join(country_centroid_table(spark, data_dir), "admin", "left")
+            .select(F.col("admin").alias("_admin"), F.col("continent").alias("Continent"),
+                    "Latitude", "Longitude"))
 
 
 def enriched(spark: SparkSession, data_dir: str, row_key: bool = False) -> DataFrame:
