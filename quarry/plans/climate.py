@@ -18,6 +18,7 @@ from quarry.operators import stats
 from quarry.operators.features import fit_target_encoding, minmax_scale, one_hot_arrays
 from quarry.operators.geometry import polygon_centroids
 from quarry.operators.relational import zero_filled_counts
+from quarry.operators.stats import standardized_effects
 from quarry.sources.sinks import scoped_name, write_table
 from quarry.sources.tables import read_table
 
@@ -81,6 +82,27 @@ def climate_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.regr_slope(value, F.col("year")).alias(f"{name}_slope"), F.count(value).alias(f"n_{name}"))))
 
 
+YIELD = "crop_yield_mt_per_ha"
+YIELD_FACTORS = ["average_temperature_c", "total_precipitation_mm", "co2_emissions_mt", "extreme_weather_events",
+                 "irrigation_access_pct", "pesticide_use_kg_per_ha", "fertilizer_use_kg_per_ha", "soil_health_index"]
+
+
+def yield_drivers(rows: DataFrame) -> DataFrame:
+    """Per country: the change of crop yield per standard deviation of each factor, the others held equal.
+
+    Without a unique least-squares solution ``effect`` and ``r2`` are NULL.
+    """
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in [*YIELD_FACTORS, YIELD]}
+    complete = reduce(lambda a, b: a & b, (v.isNotNull() for v in values.values()))
+    return standardized_effects(
+        rows.select("country", *(F.when(complete, v).alias(c) for c, v in values.items())), "country", YIELD_FACTORS, YIELD)
+
+
+def crop_yield_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which climate and farming factors drive crop yield in each country."""
+    return yield_drivers(farm(spark, data_dir))
+
+
 def latitude_band_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries whose centroid latitude lies in each right-closed band, for 10- and
     40-degree bands from -90."""

@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import round_half_up, safe_divide
+from quarry.functions.numeric import nan_to_null, round_half_up, safe_divide
 from quarry.operators.ordering import best_per_group, top_n
 from quarry.operators.relational import materialize, reuse_view
 from quarry.sources.sinks import scoped_name, write_table
@@ -188,6 +188,74 @@ def leader_teams(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.countDistinct("player_name").alias("nb_of_top_players")))
 
 
+def career_arcs(seasons: DataFrame) -> DataFrame:
+    """Per player: the best season and how many seasons lie before and after it.
+
+    Seasons count by their distinct texts, also those without a score; a player without any
+    score has no peak.
+    """
+    scores = weighted_scores(seasons, ["player_name", "age", "season"])
+    # The smallest struct is the highest score, then the first season, then the lowest age.
+    peak = F.min(F.when(F.col("weighted_score").isNotNull(),
+                        F.struct((-F.col("weighted_score")).alias("order"), "season", "age", "weighted_score")))
+    players = scores.groupBy("player_name").agg(F.sort_array(F.collect_set("season")).alias("seasons"), peak.alias("peak"))
+    played, before = F.size("seasons"), F.array_position("seasons", F.col("peak.season")) - 1
+    return players.select(
+        "player_name", played.cast("long").alias("seasons_played"), F.col("peak.season").alias("peak_season"),
+        F.col("peak.age").alias("peak_age"), F.col("peak.weighted_score").alias("peak_score"),
+        before.alias("seasons_to_peak"), (played - 1 - before).alias("seasons_after_peak"),
+        F.try_divide(before, played - 1).alias("peak_position"))
+
+
+def player_career_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early and late peaks: seasons from each player's first to the best and on to the last."""
+    return career_arcs(read_table(spark, data_dir, "player_seasons"))
+
+
+BODY_FACTORS = {"height": "player_height", "weight": "player_weight"}
+ORIGIN_FACTORS = {"country": "country", "college": "college", "team": "team_abbreviation"}
+
+
+def success_factors(seasons: DataFrame) -> DataFrame:
+    """Share of the variance of players' scores that goes with each factor.
+
+    Body measures: the squared correlation of a player's mean with the score. Origins and
+    teams: the variance between their values, one point per player and distinct value.
+    The adjusted share takes off what as many random groups would explain.
+    """
+    scores = (weighted_scores(seasons, ["player_name"]).where(F.col("weighted_score").isNotNull())
+              .withColumnRenamed("weighted_score", "score"))
+    means = seasons.groupBy("player_name").agg(*(F.avg(nan_to_null(c)).alias(f) for f, c in BODY_FACTORS.items()))
+    body = (means.unpivot("player_name", list(BODY_FACTORS), "factor", "x").where(F.col("x").isNotNull())
+            .join(scores, "player_name").groupBy("factor").agg(
+                F.count(F.lit(1)).alias("n_points"), F.lit(2).cast("long").alias("n_groups"),
+                F.when((F.min("x") < F.max("x")) & (F.min("score") < F.max("score")),
+                       F.pow(F.corr("x", "score"), 2)).alias("share")))
+    values = (seasons.withColumn("college", F.when(F.col("college") != "None", F.col("college")))
+              .select("player_name", *(F.col(c).alias(f) for f, c in ORIGIN_FACTORS.items()))
+              .unpivot("player_name", list(ORIGIN_FACTORS), "factor", "value").where(F.col("value").isNotNull()).distinct())
+    total, points = F.sum("sum"), F.sum("n")
+    middle = total * total / points
+    origins = (values.join(scores, "player_name").groupBy("factor", "value")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("sum"), F.sum(F.col("score") * F.col("score")).alias("squares"),
+                    F.min("score").alias("lo"), F.max("score").alias("hi"))
+               .groupBy("factor").agg(
+                   points.alias("n_points"), F.count(F.lit(1)).alias("n_groups"),
+                   F.when(F.min("lo") < F.max("hi"), (F.sum(F.col("sum") * F.col("sum") / F.col("n")) - middle)
+                          / (F.sum("squares") - middle)).alias("share")))
+    factors = seasons.sparkSession.createDataFrame([(f, 2) for f in BODY_FACTORS] + [(f, 0) for f in ORIGIN_FACTORS],
+                                                   "factor string, fewest long")
+    n, groups = F.coalesce("n_points", F.lit(0)), F.coalesce("n_groups", "fewest")
+    return (factors.join(body.unionByName(origins), "factor", "left")
+            .select("factor", n.alias("n_points"), groups.alias("n_groups"), "share",
+                    F.when(n > groups, 1 - (1 - F.col("share")) * (n - 1) / (n - groups)).alias("adjusted_share")))
+
+
+def player_success_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far height, weight, country, college and team go with the scores of all players."""
+    return success_factors(read_table(spark, data_dir, "player_seasons"))
+
+
 # Season text: four digits, a hyphen and two digits.
 SEASON_PATTERN = r"^[0-9]{4}-[0-9]{2}\z"
 # Draft number: NULL, exactly 'Undrafted', or ASCII digits only.

@@ -236,6 +236,27 @@ def artist_breakout_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.when(F.col("surplus").isNotNull(), F.col("rank")).cast("int").alias("rank"))
 
 
+def hit_preference_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean audio features and genre shares of hits per release year, with their change.
+
+    A genre has a row in every year, with share 0 where it has no hit.
+    """
+    dated = hits(spark, data_dir).where(F.col("release_date").isNotNull()).withColumn("release_year", F.year("release_date"))
+    # One small row per year and genre, from which shares and counts of years follow.
+    counts = dated.groupBy("release_year", "genre").agg(F.count(F.lit(1)).alias("n"))
+    genres = F.map_from_entries(F.collect_list(F.when(F.col("genre").isNotNull(), F.struct("genre", "n"))))
+    years = counts.groupBy("release_year").agg(F.sum("n").alias("n_hits"), genres.alias("of_genre"))
+    every = counts.select(F.array_compact(F.collect_set("genre"))).scalar()
+    shares = years.select("release_year", "n_hits", "of_genre", F.explode(every).alias("genre")).select(
+        "release_year", "n_hits", F.concat(F.lit("genre: "), "genre").alias("measure"),
+        (F.coalesce(F.try_element_at("of_genre", F.col("genre")), F.lit(0)) / F.col("n_hits")).alias("value"))
+    features = {**{f: F.col(f) for f in AUDIO_FEATURES}, "duration_min": F.col("duration_ms") / MS_PER_MINUTE}
+    means = (dated.groupBy("release_year").agg(F.count(F.lit(1)).alias("n_hits"), *(F.avg(c).alias(f) for f, c in features.items()))
+             .unpivot(["release_year", "n_hits"], list(features), "measure", "value"))
+    before = F.lag("value").over(Window.partitionBy("measure").orderBy("release_year"))
+    return means.unionByName(shares).select("release_year", "measure", "value", (F.col("value") - before).alias("change"), "n_hits")
+
+
 GLOBAL_CHART = "Global"
 
 
@@ -465,3 +486,17 @@ SELECT artist, followers, log_followers, popularity, expected_popularity, popula
          ORDER BY round(popularity - expected_popularity, 6) DESC NULLS LAST, artist) AS INTEGER) END AS rank
 FROM c
 """
+
+_MEASURES_SQL = ", ".join([*AUDIO_FEATURES, "duration_ms / 60000 AS duration_min"])
+HIT_PREFERENCE_TRENDS_SQL = f"""
+WITH h AS (SELECT year(release_date)::INT AS release_year, genre, {_MEASURES_SQL} FROM {_HITS_SQL} WHERE release_date IS NOT NULL),
+y AS (SELECT release_year, count(*) AS n_hits, {", ".join(f"avg({f}) AS {f}" for f in [*AUDIO_FEATURES, "duration_min"])}
+      FROM h GROUP BY release_year),
+g AS (SELECT DISTINCT genre FROM h WHERE genre IS NOT NULL),
+v AS (SELECT release_year, measure, value, n_hits
+      FROM y UNPIVOT INCLUDE NULLS (value FOR measure IN ({", ".join([*AUDIO_FEATURES, "duration_min"])}))
+      UNION ALL
+      SELECT release_year, 'genre: ' || g.genre, (SELECT count(*) FROM h WHERE h.release_year = y.release_year
+                                                  AND h.genre = g.genre) / n_hits, n_hits FROM y, g)
+SELECT release_year, measure, value, value - lag(value) OVER (PARTITION BY measure ORDER BY release_year) AS change, n_hits FROM v
+"""

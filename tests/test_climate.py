@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from quarry.operators.geometry import polygon_centroids
@@ -79,3 +81,33 @@ def test_dimension_values_match_sql(spark, odd_dir):
 def test_histograms_match_sql(spark, odd_dir):
     assert_same_rows(climate.column_histograms(spark, odd_dir), duck(odd_dir, climate.COLUMN_HISTOGRAMS_SQL),
                      abs_tol=1e-9)
+
+
+def test_yield_drivers_match_least_squares(spark, sf_dir):
+    rows = climate.farm(spark, sf_dir).select("country", climate.YIELD, *climate.YIELD_FACTORS).toPandas()
+    expected = []
+    for country, group in rows.groupby("country"):
+        group = group.dropna()
+        x, y = group[climate.YIELD_FACTORS].to_numpy(float), group[climate.YIELD].to_numpy()
+        effects, r2 = [None] * 9, None
+        if len(group) > 9:
+            design = np.column_stack([np.ones(len(x)), (x - x.mean(0)) / x.std(0)])
+            effects = np.linalg.lstsq(design, y, rcond=None)[0]
+            r2 = 1 - ((y - design @ effects) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+        expected += [(country, f, e, r2, len(group)) for f, e in zip(climate.YIELD_FACTORS, effects[1:])]
+    assert_same_rows(climate.crop_yield_drivers(spark, sf_dir),
+                     pd.DataFrame(expected, columns=["country", "factor", "effect", "r2", "n_rows"]), rel=1e-7)
+
+
+def test_yield_drivers_without_unique_solution(spark):
+    # Made-up rows: in "twin" two factors are multiples of each other, "gap" lacks every yield.
+    rng = np.random.default_rng(1)
+    rows = []
+    for country in ("fine", "twin", "gap"):
+        for values in rng.normal(size=(30, 9)):
+            if country == "twin":
+                values[1] = 3 * values[0]
+            rows.append((country, *map(float, values[:8]), None if country == "gap" else float(values[8])))
+    df = spark.createDataFrame(rows, "country string, " + ", ".join(f"{c} double" for c in [*climate.YIELD_FACTORS, climate.YIELD]))
+    got = {(r.country, r.effect is None, r.r2 is None, r.n_rows) for r in climate.yield_drivers(df).collect()}
+    assert got == {("fine", False, False, 30), ("twin", True, True, 30), ("gap", True, True, 0)}

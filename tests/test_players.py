@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import Row
 
 from quarry.plans import players
@@ -69,3 +71,38 @@ def test_leader_profile_and_peak_match_sql(spark, sf_dir, odd_dir):
     for d in (sf_dir, odd_dir):
         assert_same_rows(players.leader_profile(spark, d), duck(d, players.LEADER_PROFILE_SQL), abs_tol=1e-6)
         assert_same_rows(players.leader_peak_season(spark, d), duck(d, players.LEADER_PEAK_SEASON_SQL))
+
+
+def test_career_arcs(spark):
+    # Made-up careers: an early peak met again later, one season, and no score at all.
+    rows = [("a", 20.0, "2000-01", 10.0), ("a", 21.0, "2001-02", 30.0), ("a", 23.0, "2003-04", 30.0), ("a", 24.0, "2004-05", None),
+            ("b", 30.0, "2000-01", 5.0), ("c", 25.0, "2000-01", None), ("c", 26.0, "2001-02", None)]
+    df = spark.createDataFrame([(*r, 0.5, 0.1, "Undrafted") for r in rows],
+                               "player_name string, age double, season string, pts double, ts_pct double, ast_pct double, draft_number string")
+    got = {r.player_name: tuple(r)[1:] for r in players.career_arcs(df).collect()}
+    assert got["a"] == (4, "2001-02", 21.0, 12.12, 1, 2, pytest.approx(1 / 3))
+    assert got["b"] == (1, "2000-01", 30.0, 2.12, 0, 0, None)
+    assert got["c"] == (2, None, None, None, None, None, None)
+
+
+def test_success_factors_match_plain_sums(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        seasons = players.read_table(spark, d, "player_seasons")
+        score = {r.player_name: r.weighted_score for r in players.weighted_scores(seasons, ["player_name"]).collect()
+                 if r.weighted_score is not None}
+        rows = seasons.toPandas()
+        got = {r.factor: r for r in players.player_success_factors(spark, d).collect()}
+        assert set(got) == {"height", "weight", "country", "college", "team"}
+        mean = rows.groupby("player_name")["player_height"].mean().dropna()
+        mean = mean[mean.index.isin(list(score))]
+        assert got["height"].n_points == len(mean)
+        assert got["height"].share == pytest.approx(np.corrcoef(mean, [score[p] for p in mean.index])[0, 1] ** 2)
+        points = rows.loc[rows.team_abbreviation.notna() & rows.player_name.isin(list(score)), ["player_name", "team_abbreviation"]].drop_duplicates()
+        points["score"] = points.player_name.map(score)
+        middle = points.score.mean()
+        between = sum(len(g) * (g.mean() - middle) ** 2 for _, g in points.groupby("team_abbreviation").score)
+        share = between / ((points.score - middle) ** 2).sum()
+        n, k = len(points), points.team_abbreviation.nunique()
+        assert (got["team"].n_points, got["team"].n_groups) == (n, k)
+        assert got["team"].share == pytest.approx(share)
+        assert got["team"].adjusted_share == pytest.approx(1 - (1 - share) * (n - 1) / (n - k))

@@ -86,3 +86,8 @@ def test_top_song_comparison_positions(spark, sf_dir):
 def test_more_matches_sql(spark, sf_dir, name):
     got = getattr(tracks, name)(spark, sf_dir)
     assert_same_rows(got, duck(sf_dir, getattr(tracks, name.upper() + "_SQL")), rel=1e-9, abs_tol=1e-9)
+
+
+def test_preference_trends_match_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_same_rows(tracks.hit_preference_trends(spark, d), duck(d, tracks.HIT_PREFERENCE_TRENDS_SQL))
