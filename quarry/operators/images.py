@@ -54,47 +54,66 @@ def decode_images(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
+def _nearest(img: np.ndarray, size: int) -> np.ndarray:
+    rows, cols = ((np.arange(size) * m) // size for m in img.shape[:2])
+    return img[np.ix_(rows, cols)]
+
+
+def _bicubic_weights(length: int, size: int) -> np.ndarray:
+    """What each of ``length`` pixels adds to each of ``size`` output pixels (cubic convolution, a = -0.5)."""
+    scale = length / size
+    t = np.abs((np.arange(length) + 0.5 - (np.arange(size)[:, None] + 0.5) * scale) / max(scale, 1.0))
+    near, far = 1.5 * t ** 3 - 2.5 * t ** 2 + 1, -0.5 * t ** 3 + 2.5 * t ** 2 - 4 * t + 2
+    weights = np.where(t <= 1, near, np.where(t < 2, far, 0.0))
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def _bicubic(img: np.ndarray, size: int) -> np.ndarray:
+    wide = np.clip(np.einsum("jx,yxc->yjc", _bicubic_weights(img.shape[1], size), img), 0, 255)
+    return np.clip(np.einsum("iy,yjc->ijc", _bicubic_weights(img.shape[0], size), wide), 0, 255)
+
+
+RESIZERS = {"nearest": _nearest, "bicubic": _bicubic}
+
+
 def crop_box(pixels: np.ndarray, height: int, width: int, channels: int, x: int, y: int, w: int, h: int,
-             size: int) -> np.ndarray | None:
-    """Crop to the box (cut to the image), resize to ``size x size`` by nearest neighbour
-    (output ``(i, j)`` takes crop ``(floor(i ch / size), floor(j cw / size))``), repeat
-    gray into RGB and scale to 0..1. ``None`` when the crop is empty."""
-    x0, y0 = max(x, 0), max(y, 0)
-    x1, y1 = min(x + w, width), min(y + h, height)
-    cw, ch = x1 - x0, y1 - y0
-    if cw <= 0 or ch <= 0:
+             size: int, resize: str = "nearest") -> np.ndarray | None:
+    """Crop to the box (cut to the image), resize to ``size x size``, repeat gray into RGB and
+    scale to 0..1. ``None`` when the crop is empty. With ``nearest``, output ``(i, j)`` takes crop
+    pixel ``(floor(i ch / size), floor(j cw / size))``; ``bicubic`` is smooth."""
+    img = pixels.reshape(height, width, channels)[max(y, 0):max(y + h, 0), max(x, 0):max(x + w, 0)]
+    if not img.size:
         return None
-    img = pixels.reshape(height, width, channels)
-    rows = y0 + (np.arange(size) * ch) // size
-    cols = x0 + (np.arange(size) * cw) // size
-    out = img[np.ix_(rows, cols)]
+    out = RESIZERS[resize](img, size)
     if channels == 1:
         out = np.repeat(out, 3, axis=2)
     return (out.astype(np.float32) / np.float32(255.0)).reshape(-1)
 
 
-def crop_resize_rgb(img: DataFrame, size: int = 75) -> DataFrame:
-    """Crop each image row to its ``x, y, w, h`` box and make a ``size x size`` RGB crop
-    scaled to 0..1 (see ``crop_box``). Rows whose crop is empty are dropped.
+def crop_faces(files: DataFrame, size: int = 75, resize: str = "nearest") -> DataFrame:
+    """Decode each file and crop it to its ``x, y, w, h`` box (NULL without one), in one task.
 
-    The work runs in an Arrow-batched task, one numpy gather per image, so the large
-    pixel arrays are never rebuilt element by element in expressions.
+    One row per file: ``path, split, label, status, pixels``. ``status`` is ``unreadable``,
+    ``no_face`` (no box, or an empty crop) or ``face``; only faces have ``pixels``. Encoded
+    files and small crops move between tasks, never the decoded images.
     """
-    keep = [c for c in ("path", "split", "label") if c in img.columns]
-
     def run(batches):
         for pdf in batches:
             out = []
-            for row in pdf.itertuples(index=False):
-                crop = crop_box(np.asarray(row.pixels, dtype=np.float32), int(row.height), int(row.width),
-                                int(row.channels), int(row.x), int(row.y), int(row.w), int(row.h), size)
-                if crop is not None:
-                    out.append(tuple(getattr(row, k) for k in keep) + (crop,))
-            yield pd.DataFrame(out, columns=[*keep, "pixels"])
-
-    ship_package(img.sparkSession)
-    schema = ", ".join(f"{k} string" for k in keep) + ", pixels array<float>"
-    return img.select(*keep, "height", "width", "channels", "pixels", "x", "y", "w", "h").mapInPandas(run, schema)
+            for path, content, *box in zip(*(pdf[c] for c in ("path", "content", "x", "y", "w", "h"))):
+                status, crop = "no_face", None
+                try:
+                    h, w, c, px = decode_png(bytes(content) if content is not None else b"")
+                    if not any(pd.isna(v) for v in box):
+                        crop = crop_box(px.astype(np.float32), h, w, c, *map(int, box), size, resize)
+                except ValueError:
+                    status = "unreadable"
+                out.append((path, *_folders(path), status if crop is None else "face", crop))
+            yield pd.DataFrame(out, columns=["path", "split", "label", "status", "pixels"])
+
+    ship_package(files.sparkSession)
+    return files.select("path", "content", "x", "y", "w", "h").mapInPandas(
+        run, "path string, split string, label string, status string, pixels array<float>")
 
 
 def pooled_gray_sql(size: int = 75, block: int = 5, prefix: str = "f") -> str:

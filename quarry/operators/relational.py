@@ -3,11 +3,13 @@ zero-filled contingency tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import files_state
+
 
 def materialize(df: DataFrame, view_name: str) -> DataFrame:
     """Compute ``df`` once, keep it on shared storage and register it as a view.
@@ -27,6 +29,14 @@ def reuse_view(spark: SparkSession, view_name: str) -> DataFrame | None:
     return None
 
 
+def computed_once(spark: SparkSession, data_dir: str, name: str, tables: Sequence[str],
+                  compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute``, shared by all analyses of a session until one of ``tables`` changes."""
+    view = f"{name}_{files_state(spark, data_dir, tables)}"
+    found = reuse_view(spark, view)
+    return materialize(compute(), view) if found is None else found
+
+
 def anti_join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key matches no key of ``right``; NULL matches NULL."""
     keys = right.select(*[F.col(c).alias(f"_r_{c}") for c in on]).distinct()

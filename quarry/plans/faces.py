@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from quarry.functions.text import format_percent
 from quarry.operators import images, metrics
 from quarry.operators.features import class_weights, label_index
+from quarry.operators.network import train_network
 from quarry.operators.ordering import best_per_group
+from quarry.operators.relational import computed_once
 from quarry.operators.sampling import sample_per_group
-from quarry.session import ship_package
+from quarry.session import checkpoint_dir, ship_package
 from quarry.sources.sinks import path_exists, scoped_name, table_location, write_table
 from quarry.sources.tables import read_table
 
@@ -42,11 +44,6 @@ def decoded_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.decode_images(read_table(spark, data_dir, "image_files"))
 
 
-def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = decoded_with_errors(spark, data_dir)
-    return rows.where(F.col("error").isNull()).drop("error")
-
-
 def face_images_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded image rows; undecodable files are skipped and counted in a side table."""
     rows = decoded_with_errors(spark, data_dir).checkpoint(eager=True)
@@ -55,19 +52,37 @@ def face_images_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("error").isNull()).drop("error")
 
 
-def crops(spark: SparkSession, data_dir: str) -> DataFrame:
+def faces(spark: SparkSession, data_dir: str, resize: str = "nearest") -> DataFrame:
+    """Every image file with the crop of its first face box (see ``images.crop_faces``)."""
     boxes = best_per_group(read_table(spark, data_dir, "face_boxes"), ["path"], ["box_index"])
-    joined = decoded(spark, data_dir).join(boxes.drop("box_index"), "path")
-    return images.crop_resize_rgb(joined, SIZE).select("path", "split", "label", "pixels")
+    return images.crop_faces(read_table(spark, data_dir, "image_files").join(boxes, "path", "left"), SIZE, resize)
+
+
+def stored_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``faces``, decoded once per session for all analyses that use them."""
+    checkpoint_dir(spark)
+    return computed_once(spark, data_dir, "faces", ["image_files", "face_boxes"], lambda: faces(spark, data_dir))
+
+
+def _crops(found: DataFrame) -> DataFrame:
+    return found.where(F.col("status") == "face").select("path", "split", "label", "pixels")
+
+
+def crops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crops(stored_faces(spark, data_dir))
 
 
 def face_crops(spark: SparkSession, data_dir: str) -> DataFrame:
     """First face box of every decoded image, as a 75x75 RGB crop scaled to 0..1."""
-    return crops(spark, data_dir)
+    return _crops(faces(spark, data_dir))
+
+
+def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_faces(spark, data_dir).where(F.col("status") != "unreadable").select("split", "label")
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_index(decoded(spark, data_dir).select("label"))
+    return label_index(_readable(spark, data_dir).select("label"))
 
 
 def emotion_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +92,7 @@ def emotion_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emotion_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced weights of the training labels."""
-    return class_weights(decoded(spark, data_dir).where(F.col("split") == "train"), "label")
+    return class_weights(_readable(spark, data_dir).where(F.col("split") == "train"), "label")
 
 
 def face_augmented_copies(spark: SparkSession, data_dir: str, copies: int = 1, seed: int = SEED) -> DataFrame:
@@ -130,6 +145,26 @@ def emotion_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(-F.log(F.greatest(true_p, F.lit(PROB_FLOOR)))).alias("loss"))
 
 
+def emotion_network_training(spark: SparkSession, data_dir: str, epochs: int = 40) -> DataFrame:
+    """Train a network with a hidden layer on the face crops; save it and its epoch log.
+
+    It sees each crop as 15 x 15 gray cells, centred on mid-gray.
+    """
+    index, weights = labels(spark, data_dir), emotion_class_weights(spark, data_dir).select("label", "weight")
+    rows = _with_index(crops(spark, data_dir).where(F.col("split").isin("train", "test")), index)
+    pooled = SQLTransformer(statement=images.pooled_gray_sql(SIZE, BLOCK, "f")).transform(rows)
+    # Both tables have one row per label.
+    ready = pooled.join(F.broadcast(weights), "label", "left").select(
+        F.col("path").alias("key"), F.transform("_pooled", lambda v: v * 4 - 2).alias("features"),
+        F.col("label_index").cast("int"), F.coalesce("weight", F.lit(1.0)).alias("weight"), (F.col("split") == "test").alias("held_out"))
+    layers, log = train_network(ready, index.count(), epochs)
+    write_table(spark.createDataFrame([(i, list(layer.shape), layer.ravel().tolist()) for i, layer in enumerate(layers)],
+                                      "layer int, shape array<int>, weights array<double>"), scoped_name("emotion_network", data_dir))
+    return write_table(spark.createDataFrame(
+        log, "epoch int, learning_rate double, accuracy double, loss double, val_accuracy double, val_loss double"),
+        scoped_name("emotion_network_log", data_dir))
+
+
 def load_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier, fitted first when none has been saved yet."""
     path = table_location(spark, scoped_name(MODEL_NAME, data_dir))
@@ -152,6 +187,20 @@ def emotion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring(spark, data_dir)
 
 
+def photo_emotion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emotion and confidence of every photo's face, or why there is none.
+
+    Faces are resized smoothly here, as for photos that people upload.
+    """
+    model = load_classifier(spark, data_dir)
+    found = faces(spark, data_dir, "bicubic").select("path", "status", "pixels").checkpoint()
+    names = labels(spark, data_dir).select(F.col("label").alias("emotion"), F.col("label_index").alias("pred_index"))
+    scored = (_scored(model, found.where(F.col("status") == "face")).join(F.broadcast(names), "pred_index")
+              .select("path", F.lit("scored").alias("status"), "pixels", "emotion", F.col("top_prob").alias("confidence"),
+                      format_percent("top_prob", 2).alias("confidence_text")))
+    return scored.unionByName(found.where(F.col("status") != "face"), allowMissingColumns=True)
+
+
 def emotion_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scored image and class: probability, percent text and winner flag."""
     scored = scoring(spark, data_dir)

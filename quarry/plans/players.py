@@ -11,14 +11,13 @@ the profile, peak-season, college and team analyses of one run share the same co
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import nan_to_null, round_half_up, safe_divide
 from quarry.operators.ordering import best_per_group, top_n
-from quarry.operators.relational import materialize, reuse_view
+from quarry.operators.relational import computed_once
+from quarry.session import checkpoint_dir
 from quarry.sources.sinks import scoped_name, write_table
 from quarry.sources.tables import read_table
 
@@ -57,21 +56,11 @@ def leaderboard(seasons: DataFrame, n: int = LEADER_COUNT) -> DataFrame:
     return ranked.select("rank", "player_name", "weighted_score")
 
 
-def _leaders_view(spark: SparkSession, data_dir: str) -> str:
-    """A view name tied to the files of the player table, so that new data gives a new view."""
-    files = (read_table(spark, data_dir, "player_seasons")
-             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
-    state = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
-    return "player_leaders_" + hashlib.sha1(f"{data_dir} {state}".encode()).hexdigest()[:12]
-
-
 def leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of ``data_dir``, computed once per session and reused."""
-    view = _leaders_view(spark, data_dir)
-    found = reuse_view(spark, view)
-    if found is not None:
-        return found
-    return materialize(leaderboard(read_table(spark, data_dir, "player_seasons")), view)
+    checkpoint_dir(spark)
+    return computed_once(spark, data_dir, "player_leaders", ["player_seasons"],
+                         lambda: leaderboard(read_table(spark, data_dir, "player_seasons")))
 
 
 def player_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

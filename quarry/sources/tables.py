@@ -9,10 +9,13 @@ to stay repeatable whatever the partitioning.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quarry.functions.numeric import to_number
 from quarry.sources.schemas import SCHEMAS
 
 ROW_KEY = "_row_key"
@@ -37,33 +40,50 @@ def read_table(spark: SparkSession, data_dir: str, name: str, row_key: bool = Fa
     return df
 
 
-# Text tokens read as missing values in delimited files.
-NA_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "n/a", "-NaN", "#N/A"]
+def files_state(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """A short text that changes whenever a file of one of the tables does."""
+    state = [data_dir]
+    for name in tables:
+        files = read_table(spark, data_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        state.append(str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]))
+    return hashlib.sha1(" ".join(state).encode()).hexdigest()[:12]
+
+
+# Cells of delimited files that mean a missing value.
+NA_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>"]
+
 
+def _whole(cell: Column) -> Column:
+    return F.when(cell.rlike(r"^[+-]?[0-9]+\z"), cell.try_cast("bigint"))
 
-# Types tried for a text column, in order, and what a value of each looks like.
-_CSV_TYPES = {"bigint": r"^[+-]?[0-9]{1,18}\z", "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
-              "boolean": r"^(?i:true|false)\z", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
 
+def _flag(cell: Column) -> Column:
+    return F.when(F.lower(cell).isin("true", "false"), cell.try_cast("boolean"))
 
-def read_csv(spark: SparkSession, path: str, schema=None, na_tokens=NA_TOKENS) -> DataFrame:
-    """Read a header CSV file. Cells equal to one of ``na_tokens`` become NULL.
 
-    Without a schema, a column gets the first type that fits all its other cells: whole number,
-    number, boolean, date, else text. A column without values is text.
+# Types tried for a text column, in order; a conversion gives NULL for text of another type.
+CSV_TYPES = {"bigint": _whole, "double": to_number, "boolean": _flag}
+
+
+def read_csv(spark: SparkSession, path: str, na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
+    """Read CSV files with a header. Cells equal to one of ``na_tokens`` become NULL.
+
+    A column gets the first type that fits all its other cells: whole number, number, boolean,
+    else text. A column without other cells is a number. Quoted cells may span lines, so each
+    file is read by one task; deliver large tables as several files.
     """
-    df = spark.read.option("header", True).option("escape", '"').csv(path)
-    values = [F.when(~F.col(f"`{c}`").isin(*na_tokens), F.col(f"`{c}`")).alias(c) for c in df.columns]
-    df = df.select(*values)
-    if schema is not None:
-        schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-        kinds = [f.dataType for f in schema.fields]
-    else:
-        def fit(cell: Column, kind: str, pattern: str) -> Column:
-            return F.bool_and(F.when(cell.isNotNull(), cell.rlike(pattern) & cell.try_cast(kind).isNotNull()))
-
-        fits = df.select(*(fit(F.col(f"`{c}`"), kind, pattern) for c in df.columns for kind, pattern in _CSV_TYPES.items())).first()
-        n = len(_CSV_TYPES)
-        kinds = [next((kind for kind, fit in zip(_CSV_TYPES, fits[i * n:i * n + n]) if fit), "string")
-                 for i in range(len(df.columns))]
-    return df.select(*(F.col(f"`{c}`").try_cast(kind).alias(c) for c, kind in zip(df.columns, kinds)))
+    text = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("lineSep", "\n").csv(path))
+    cells = {c: F.col(f"`{c}`") for c in text.columns}
+    text = text.select(*(F.when(~cell.isin(*na_tokens), cell).alias(c) for c, cell in cells.items()))
+    fits = text.select(*(F.coalesce(F.bool_and(convert(cell).isNotNull() | cell.isNull()), F.lit(True))
+                         for cell in cells.values() for convert in CSV_TYPES.values()),
+                       *(F.count(cell) for cell in cells.values())).first()
+    typed = []
+    for i, (name, cell) in enumerate(cells.items()):
+        found = fits[i * len(CSV_TYPES):(i + 1) * len(CSV_TYPES)]
+        empty = fits[len(cells) * len(CSV_TYPES) + i] == 0
+        kind = "double" if empty else next((kind for kind, fit in zip(CSV_TYPES, found) if fit), None)
+        typed.append((CSV_TYPES[kind](cell) if kind else cell).alias(name))
+    return text.select(*typed)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from quarry.operators import images
+from quarry.operators.curves import halvings
 from quarry.plans import faces
 from quarry.sources.png import decode_png
 
@@ -64,3 +65,63 @@ def test_augmented_copies_repeat(spark, sf_dir):
     b = faces.face_augmented_copies(spark, sf_dir, copies=2).orderBy("path", "copy").limit(4).collect()
     assert [r.pixels for r in a] == [r.pixels for r in b]
     assert [r.copy for r in a[:2]] == [1, 2]
+
+
+def test_bicubic_resize_follows_the_kernel():
+    # A made-up gradient; each output pixel is the weighted mean of the pixels around it.
+    img = np.random.default_rng(5).integers(0, 256, (9, 100, 1)).astype(np.float32)
+
+    def kernel(t):
+        t = abs(t)
+        return 1.5 * t**3 - 2.5 * t**2 + 1 if t <= 1 else -0.5 * t**3 + 2.5 * t**2 - 4 * t + 2 if t < 2 else 0
+
+    def line(values, i, size):
+        s = len(values) / size
+        w = [kernel((j + 0.5 - (i + 0.5) * s) / max(s, 1)) for j in range(len(values))]
+        return min(max(sum(a * b for a, b in zip(w, values)) / sum(w), 0), 255)
+
+    got = images.crop_box(img.reshape(-1), 9, 100, 1, 0, 0, 100, 9, 75, "bicubic").reshape(75, 75, 3)
+    for i, j in [(0, 0), (40, 31), (74, 74)]:
+        expected = line([line(row[:, 0], j, 75) for row in img], i, 75) / 255
+        assert got[i, j] == pytest.approx([expected] * 3, abs=1e-5)
+    flat = images.crop_box(np.full(300, 77.0), 10, 10, 3, 2, 2, 5, 5, 75, "bicubic")
+    assert flat == pytest.approx(np.full(75 * 75 * 3, 77 / 255))
+
+
+def test_every_photo_is_scored_or_explained(spark, sf_dir):
+    rows = faces.photo_emotion_scoring(spark, sf_dir).collect()
+    files = {r.path for r in faces.read_table(spark, sf_dir, "image_files").select("path").collect()}
+    assert len(rows) == len(files) and {r.path for r in rows} == files
+    known = {r.label for r in faces.emotion_label_index(spark, sf_dir).collect()}
+    assert {r.status for r in rows} <= {"scored", "no_face", "unreadable"}
+    for r in rows:
+        if r.status == "scored":
+            assert r.emotion in known and r.confidence_text == f"{r.confidence * 100:.2f}%" and len(r.pixels) == 16875
+        else:
+            assert r.emotion is None and r.pixels is None and r.confidence is None
+
+
+def test_classifier_reaches_its_floor(spark, sf_dir):
+    rows = {r.split: r for r in faces.emotion_classifier_train(spark, sf_dir).collect()}
+    assert rows["test"].accuracy >= 0.45
+    scored = faces.emotion_scoring(spark, sf_dir).collect()
+    assert len(scored) == rows["test"].n and all(sum(r.probs) == pytest.approx(1) for r in scored)
+    classes = faces.emotion_class_probabilities(spark, sf_dir).where("is_top").count()
+    assert classes == len(scored)
+
+
+def test_evaluation_of_the_sample(spark, sf_dir):
+    sample = faces.emotion_eval_sample(spark, sf_dir).groupBy("label").count().collect()
+    assert all(r["count"] <= 100 for r in sample)
+    cells = faces.emotion_confusion_matrix(spark, sf_dir).toPandas()
+    assert len(cells) == 49 and cells["n"].sum() == sum(r["count"] for r in sample)
+    report = {r.label: r.support for r in faces.emotion_evaluation_report(spark, sf_dir).collect()}
+    assert all(report[r.label] == r["count"] for r in sample)
+
+
+def test_network_learns_and_halves_its_rate(spark, sf_dir):
+    log = faces.emotion_network_training(spark, sf_dir).orderBy("epoch").collect()
+    assert [r.epoch for r in log] == list(range(1, 41))
+    assert log[-1].loss < log[0].loss and log[-1].val_accuracy >= 0.6
+    for i, r in enumerate(log):
+        assert r.learning_rate == 1e-4 / 2 ** halvings(x.val_loss for x in log[:i])

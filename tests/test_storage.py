@@ -75,7 +75,9 @@ def test_line_breaks_make_a_season_unreadable(spark, sf_dir):
 
 
 def test_csv_columns_keep_their_types_beside_missing_values(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("name,score,n,day,flag,none\nA,1.5,3,2024-01-02,true,\nNA,NA,N/A,NULL,False,NA\n")
+    (tmp_path / "t.csv").write_text('name,score,n,long,flag,none,mixed\n'
+                                    '" A, ""b""\nc ",1.5,3,9223372036854775808,true,,1\nNA,NA,N/A,NULL,False,<NA>,x\n')
     df = read_csv(spark, f"{tmp_path}/t.csv")
-    assert [t for _, t in df.dtypes] == ["string", "double", "bigint", "date", "boolean", "string"]
-    assert [r["score"] for r in df.collect()] == [1.5, None]
+    assert [t for _, t in df.dtypes] == ["string", "double", "bigint", "double", "boolean", "double", "string"]
+    assert [tuple(r) for r in df.collect()] == [(' A, "b"\nc ', 1.5, 3, 9223372036854775808.0, True, None, "1"),
+                                                (None, None, None, None, False, None, "x")]
