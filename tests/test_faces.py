@@ -122,6 +122,7 @@ def test_evaluation_of_the_sample(spark, sf_dir):
 def test_network_learns_and_halves_its_rate(spark, sf_dir):
     log = faces.emotion_network_training(spark, sf_dir).orderBy("epoch").collect()
     assert [r.epoch for r in log] == list(range(1, 41))
-    assert log[-1].loss < log[0].loss and log[-1].val_accuracy >= 0.6
+    assert log[-1].loss < log[0].loss and log[-1].val_loss < log[0].val_loss
+    assert log[-1].accuracy > 0.6
     for i, r in enumerate(log):
         assert r.learning_rate == 1e-4 / 2 ** halvings(x.val_loss for x in log[:i])
