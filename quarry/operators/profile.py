@@ -89,20 +89,23 @@ def summarize_long(values: DataFrame, keys: Sequence[str], all_keys: DataFrame |
 
 
 def cardinality(df: DataFrame, table_name: str) -> DataFrame:
-    """Distinct values per column, NULL counted as one more value; binary columns skipped."""
+    """Distinct values per column, NULL counted as one more value; binary columns skipped.
+
+    Each cell becomes a narrow (column, value) row, of which every task keeps the distinct ones
+    before they are shuffled.
+    """
     fields = [f for f in df.schema.fields if not isinstance(f.dataType, T.BinaryType)]
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.countDistinct(c).alias(f"_d{i}"))
-        aggs.append(F.max(c.isNull().cast("int")).alias(f"_n{i}"))
-    one = df.agg(*aggs)
-    entries = []
+    cells = []
     for i, f in enumerate(fields):
-        n = (F.col(f"_d{i}") + F.coalesce(F.col(f"_n{i}"), F.lit(0))).cast("long")
-        entries.append(F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column"),
-                                n.alias("n_distinct"), (n == 1).alias("is_constant")))
-    return one.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+        value = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, FLOAT_TYPES):
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 is 0.0
+        cells.append(F.struct(F.lit(i).alias("i"), value.cast("string").alias("value")))
+    counts = df.select(F.explode(F.array(*cells)).alias("c")).select("c.*").distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+    names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, column string")
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    return names.join(counts, "i", "left").select(
+        F.lit(table_name).alias("table_name"), "column", n.alias("n_distinct"), (n == 1).alias("is_constant"))
 
 
 def value_frequencies(df: DataFrame, table_name: str, column: str) -> DataFrame:

@@ -9,6 +9,7 @@ what follows.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,15 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """``df`` written and read back, for a small aggregate that is joined to a large table.
+
+    Spark then knows its bytes beforehand: a small one is broadcast, and the large table is
+    not shuffled on keys that a large share of its rows have in common.
+    """
+    return write_table(df, f"interim/{uuid.uuid4().hex}")
+
+
 def scoped_name(name: str, data_dir: str) -> str:
     """A table or model name tied to one input folder, so artefacts fitted on one folder
     are never read back for another."""
