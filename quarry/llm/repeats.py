@@ -68,7 +68,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(text: bytes, doc: int) -> np.ndarray:
+def anchors(text: bytes, doc: int, state: int = 0) -> np.ndarray:
     """The anchors of a text, with the run of start positions that belongs to each."""
     if len(text) < LENGTH:
         return np.zeros(0, dtype=ANCHOR)
@@ -78,7 +78,7 @@ def anchors(text: bytes, doc: int) -> np.ndarray:
     first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     found = np.empty(len(first), dtype=ANCHOR)
     found["hash"] = hashes[(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-    found["doc"], found["first"], found["state"] = doc, first, 0
+    found["doc"], found["first"], found["state"] = doc, first, state
     found["count"] = np.diff(np.append(first, len(least)))
     found["around"] = [xxhash.xxh32_intdigest(text[a:a + n + LENGTH - 1])
                        for a, n in zip(first.tolist(), found["count"].tolist())]
@@ -265,14 +265,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     ship_package(spark)
-    # Equal texts share a key and a result, so a table needs no unique ids.
+    # Equal texts share a key and a result, so a table needs no unique ids. Only one of them is
+    # searched: a text that has copies is repeated as a whole, which its anchors say from the start.
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
         "doc", F.xxhash64("text"))
+    distinct = texts.groupBy("doc").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     n_shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", 4 * CHUNK):
-            found = np.concatenate([anchors(t, d) for t, d in zip(as_bytes(block.column("text")), block.column("doc").to_pylist())])
+            found = np.concatenate([anchors(t, d, REPEATED if n > 1 else 0) for t, d, n in zip(
+                as_bytes(block.column("text")), block.column("doc").to_pylist(), block.column("copies").to_pylist())])
             if not len(found):
                 continue
             found = _settle_block(found)
@@ -307,9 +310,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # copies of one text over several tasks.
         return found.withColumn("doc", F.col("doc").bitwiseXOR(F.lit(0).cast("long")))
 
-    marks = (texts.mapInArrow(list_anchors, "key long, data binary").repartition("key").sortWithinPartitions("key")
+    marks = (distinct.mapInArrow(list_anchors, "key long, data binary").repartition("key").sortWithinPartitions("key")
              .mapInArrow(decide, "doc long, mark binary").groupBy("doc").agg(F.collect_list("mark").alias("marks")))
-    removed = (texts.join(dealt_anew(marks), "doc").mapInArrow(cut, "key long, doc long, first long, count long, data binary")
+    removed = (distinct.join(marks, "doc").mapInArrow(cut, "key long, doc long, first long, count long, data binary")
                .repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, start long, end long")
                .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")))
 

@@ -75,6 +75,22 @@ def test_repeated_strings_match_brute_force(spark, no_docs, spread_from, monkeyp
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_copies_of_a_text_are_searched_once(spark, monkeypatch):
+    cut = repeats._cut
+
+    def cut_distinct(block, n_shards):
+        docs = block.column("doc").to_pylist()
+        if len(set(docs)) < len(docs) or block.column("marks").nbytes > 2 * block.column("text").nbytes:
+            raise ValueError("copies of a text are searched again")
+        return cut(block, n_shards)
+
+    monkeypatch.setattr(repeats, "_cut", cut_distinct)
+    text = "".join(random.Random(7).choices("abcdefgh ", k=2500))
+    texts = [text] * 300 + ["<" + text[:1000], "short", "short"]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r["n_bytes"], bytes(r["kept"])) for r in found.collect()} == {(2500, b""), (1001, b"<"), (5, b"short")}
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(7)
     vectors = draw.normal(size=(300, 8)).tolist()
