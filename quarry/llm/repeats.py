@@ -34,7 +34,7 @@ CHUNK = 2 << 20  # bytes or fingerprints that a shard compares at once
 # What is known of an anchor's start positions.
 REPEATED, COMPARE, FREQUENT, SETTLED = 1, 2, 4, 8
 
-ANCHOR = np.dtype([("hash", "u8"), ("doc", "i8"), ("around", "u4"), ("first", "u4"), ("count", "u1"), ("state", "u1")])
+ANCHOR = np.dtype([("hash", "u8"), ("doc", "i8"), ("around", "u8"), ("first", "u4"), ("count", "u1"), ("state", "u1")])
 STRING = np.dtype([("hash", "u8"), ("doc", "i8"), ("at", "u4")])
 
 
@@ -80,7 +80,7 @@ def anchors(text: bytes, doc: int, state: int = 0) -> np.ndarray:
     found["hash"] = hashes[(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
     found["doc"], found["first"], found["state"] = doc, first, state
     found["count"] = np.diff(np.append(first, len(least)))
-    found["around"] = [xxhash.xxh32_intdigest(text[a:a + n + LENGTH - 1])
+    found["around"] = [xxhash.xxh3_64_intdigest(text[a:a + n + LENGTH - 1])
                        for a, n in zip(first.tolist(), found["count"].tolist())]
     return found
 

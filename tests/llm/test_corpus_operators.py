@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import random
 
 import numpy as np
@@ -75,6 +76,14 @@ def test_repeated_strings_match_brute_force(spark, no_docs, spread_from, monkeyp
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_texts_with_equal_short_hashes_are_kept(spark):
+    # The 32-bit xxHash of both texts is 1885935564, and their anchors are equal.
+    start = hashlib.sha512(b"0").hexdigest() + hashlib.sha512(b"1").hexdigest()[:40]
+    texts = [start + hashlib.md5(n).hexdigest() for n in (b"27031", b"29627")]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["id"]: bytes(r["kept"]).decode() for r in found.collect()} == dict(enumerate(texts))
+
+
 def test_copies_of_a_text_are_searched_once(spark, monkeypatch):
     cut = repeats._cut
 
