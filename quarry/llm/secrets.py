@@ -27,12 +27,17 @@ CLASSES = {
     "random_hex": (re.compile(r"[0-9a-fA-F]+"), 3.0),
     "random_base64": (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 }
-# Candidates that look random to the entropy test but aren't secrets.
+# Letters that read as words: of one case, or capitals that each begin two letters or a short word.
+_SHORT_WORDS = "As|At|By|Do|Go|Id|If|In|Is|It|My|No|Of|On|Or|To|Up"
+_WORDS = rf"[a-z]*+(?:[A-Z]++[a-z]{{2,}}+|{_SHORT_WORDS})*+[A-Z]*+"
+_PART = rf"(?:[a-z0-9]{{1,15}}|[A-Z0-9]{{1,15}}|(?![A-Za-z0-9]{{16}}){_WORDS}[0-9]*+)(?![A-Za-z0-9])"
+# Candidates that look random to the entropy test but aren't secrets. Random strings often have
+# separators and short parts too, so the parts must look like words or numbers.
 ALLOWED = re.compile(
-    r"[^0-9]*"  # without digits: long words, identifiers, rulers
+    rf"(?:{_WORDS}[+/_=-]++)*+{_WORDS}"  # without digits: long words, identifiers, rulers
     r"|[^A-Za-z]*"  # without letters: numbers, dates
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    r"|[A-Za-z0-9]{1,15}([/_=-]+[A-Za-z0-9]{1,15})+"  # paths and compound names of short parts
+    rf"|{_PART}(?:[/_=-]+{_PART})+"  # paths and compound names of short parts
     r"|.*(0123456789|abcdefghij|ABCDEFGHIJ|EXAMPLE|example).*")  # alphabets, documented examples
 
 _WEIGHT = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
