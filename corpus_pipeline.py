@@ -49,11 +49,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Rows that repeat an id count as one document.
+    Rows are told apart by a key of their own, so ids may be missing or repeated. The keys are
+    written first, because they would differ if the rows were computed again.
     """
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    first = groups.where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    folder = f"{output_dir(spark)}/keyed-{uuid.uuid4().hex}"
+    _packed(docs).withColumn("key", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    groups = near_duplicates(keyed, shingle_words=3, max_distance=2, id_col="key").select(F.col("id").alias("key"), "component")
+    doc_id = F.col("row")["doc_id"]
+    order = keyed.select("key", F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "key").alias("order"))
+    first = groups.join(order, "key").groupBy("component").agg(F.min("order")["key"].alias("key")).select("key")
+    return _unpacked(keyed.join(first, "key", "left_semi"), docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

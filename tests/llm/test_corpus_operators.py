@@ -174,3 +174,11 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, docs, texts, no_docs,
         assert all(r["exact"] for r in ids.values())
         if table is docs:
             assert not ids.keys() & {0, 1, 2, 3} and {texts.index("a"), texts.index("🙂 é")} <= ids.keys()
+
+
+def test_near_duplicates_go_by_row_whatever_the_ids(spark, phrases):
+    texts = [(None, phrases[2]), (None, phrases[3]), (4, phrases[4]), (4, phrases[1]), (2, phrases[4]), (5, phrases[3])]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, "")
+    assert {tuple(r) for r in kept.collect()} == {(None, phrases[2]), (5, phrases[3]), (2, phrases[4]), (4, phrases[1])}
+    assert kept.count() == 4
