@@ -32,7 +32,7 @@ TOKEN = re.compile(
     rb"|<(?P<raw>script|style|title|textarea|iframe|noframes|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     rb"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
     rb"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(rb"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMES = re.compile(rb"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 VOID = frozenset(b"area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset(b"aside center details div dl figure ol section table ul".split())
@@ -45,11 +45,14 @@ ENDED_BY_NEXT = {tag: group for group in (b"p", b"li", b"dt dd", b"td th", b"tr"
 
 FURNITURE_TAGS = frozenset(b"aside button dialog footer form head menu nav noscript object select svg template".split())
 # Words of class names, ids and roles that mark page furniture.
-FURNITURE_NAMES = re.compile(
-    rb"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|byline-share|comments?|complementary|consent|contentinfo|"
+_FURNITURE_WORDS = (
+    rb"(?:ads?|advert\w*|alert|banner|breadcrumbs?|byline-share|comments?|complementary|consent|contentinfo|"
     rb"cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|"
     rb"popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|skip-link|social|sponsor\w*|subscribe|"
-    rb"toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    rb"toolbar|widget)")
+FURNITURE_NAMES = re.compile(rb"(?:^|[\s_-])" + _FURNITURE_WORDS + rb"(?:$|[\s_-])", re.IGNORECASE)
+WHOLE_FURNITURE_NAMES = re.compile(rb"(?:^|\s)" + _FURNITURE_WORDS + rb"(?:$|\s)", re.IGNORECASE)
+HEADINGS = frozenset(b"h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -66,7 +69,16 @@ def _is_furniture(tag: bytes, attributes: bytes, in_article: bool) -> bool:
         return True
     if tag in (b"html", b"body", b"main") or not attributes:
         return False
-    return any(FURNITURE_NAMES.search(b"".join(m.groups(b""))) for m in NAMES.finditer(attributes))
+    for m in NAMES.finditer(attributes):
+        name, *value = m.groups(b"")
+        # Ids of headings and sections are often made from their titles, which may hold any word.
+        from_title = name.lower() == b"id" and (tag in HEADINGS or tag == b"section")
+        if from_title and (in_article or tag in HEADINGS):
+            continue
+        names = WHOLE_FURNITURE_NAMES if in_article or from_title else FURNITURE_NAMES
+        if names.search(b"".join(value)):
+            return True
+    return False
 
 
 def read_page(source: bytes) -> Page:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import repeats
-from quarry.llm.html_text import extract_main_text
+from quarry.llm.html_text import extract_main_text, main_text
 from quarry.llm.metric_tree import MTree, largest_inner_products
 from quarry.llm.revisits import canonical_url, resolve_revisits
 from quarry.llm.simhash import anchors, fingerprint, near_duplicates
@@ -144,6 +144,15 @@ def test_main_text_without_furniture_and_site_templates(spark):
     assert (got[None], got["bad url"], got["x"]) == ("plain <text", "", "")
 
 
+def test_titles_in_ids_do_not_make_furniture():
+    page = (b'<article><h1>T</h1><h2 id="related-work">Related work</h2><section id="search-algorithms"><p>Trees</p></section>'
+            b'<div id="social-media-effects" data-id="search">Effects</div><div class="wide share">Share</div>'
+            b'<div id="comments">Nice</div></article>')
+    assert main_text(page) == "T\nRelated work\nTrees\nEffects"
+    assert main_text(b'<h2 id="related-work">Work</h2><section id="search-trees">Trees</section><div id="site-footer">End</div>'
+                     b'<section id="comments">Nice</section>') == "Work\nTrees"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = datetime.datetime(2024, 1, 1)
 
