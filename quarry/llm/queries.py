@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from quarry.llm.collocations import find_collocations
 from quarry.llm.decontamination import find_benchmark_passages
 from quarry.llm.html_text import extract_main_text
 from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.licenses import find_licenses
 from quarry.llm.metric_tree import largest_inner_products
+from quarry.llm.minhash import similar_texts
+from quarry.llm.ranking import rank_documents
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.secrets import PATTERNS, find_secrets
 from quarry.llm.simhash import near_duplicates
@@ -109,3 +112,21 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles; the first of each group is kept."""
+    return similar_texts(read_table(spark, data_dir, "documents"), shingle_words=4, least_percent=80).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10).select(
+        F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return find_collocations(read_table(spark, data_dir, "documents"), least_count=10, top=2000)
