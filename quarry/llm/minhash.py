@@ -1,9 +1,9 @@
 """MinHash near-duplicates: texts whose sets of word shingles are alike.
 
 Each text is signed with the minima of many universal hashes over its shingles. Texts that agree
-in a whole band of minima are candidates, signatures sort out most of them, and the full sets
-decide. Links that are certain join texts to groups first; only pairs from different groups are
-then looked at one by one, so a large group never yields all its pairs.
+in a whole band of minima meet, and signatures that may belong to linked texts put them into one
+cluster. Within a cluster the full sets decide. Tasks only return the links that hold groups
+together, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import add_columns, as_bytes
-from quarry.llm.components import connected_components
+from quarry.llm.batches import add_columns, as_bytes, ranges
+from quarry.llm.components import connected_components, spanning_links
 from quarry.session import checkpoint_dir, ship_package
 
 HASHES = 128
 BAND = 4  # minima per band; texts with 80% in common miss all 32 bands once in 20 million times
 PIECE = 1024  # shingles hashed at once
-CHUNK = 256  # texts of a band that one task compares with each other
+CHUNK = 512  # texts of a band that a task compares with each other
+FURTHER_BANDS = 3  # second bands that divide a band with more texts than that
+PART = 1 << 21  # shingles of a cluster whose sets a task holds
 
 _draw = np.random.default_rng(42)
 MULTIPLIERS = _draw.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -74,18 +76,17 @@ def _sign(docs: DataFrame, shingle_words: int) -> DataFrame:
     return add_columns(docs, "text", "node long, n_shingles long, bands array<long>, signature binary", sign, drop=["text"])
 
 
-def _alike(batches: Iterator[pa.RecordBatch], least_equal: int, every: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of members with different labels whose signatures agree in ``least_equal`` places.
+def _alike(batches: Iterator[pa.RecordBatch], least_equal: int, share: float) -> Iterator[pa.RecordBatch]:
+    """Links that connect the members whose signatures agree in ``least_equal`` places.
 
-    Unless ``every`` is set, each member only gives the pair with its smallest partner.
+    Sets whose sizes differ too much can't have the wanted share of their union in common.
     """
     for batch in batches:
         members = batch.column("members")
         flat = members.flatten()
-        node, label = (flat.field(name).to_numpy() for name in ("node", "label"))
+        node, size = (flat.field(name).to_numpy() for name in ("node", "n_shingles"))
         signature = np.frombuffer(b"".join(flat.field("signature").to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
         group = np.repeat(np.arange(len(members)), np.diff(members.offsets.to_numpy()))
-        smallest = np.arange(len(node))
         found = [np.zeros((2, 0), dtype=np.int64)]
         first = np.arange(len(node) - 1)
         for lag in range(1, len(node)):
@@ -93,45 +94,93 @@ def _alike(batches: Iterator[pa.RecordBatch], least_equal: int, every: bool) ->
             first = first[group[first] == group[first + lag]]
             if not first.size:
                 break
-            apart = first[label[first] != label[first + lag]]
-            close = apart[np.count_nonzero(signature[apart] == signature[apart + lag], axis=1) >= least_equal]
-            if every:
-                found.append(np.stack((node[close + lag], node[close])))
-            else:
-                smallest[close + lag] = close  # members are sorted, and the lag grows
-        if not every:
-            linked = np.flatnonzero(smallest < np.arange(len(node)))
-            found.append(np.stack((node[linked], node[smallest[linked]])))
-        a, b = np.concatenate(found, axis=1)
+            a, b = size[first], size[first + lag]
+            near = first[np.minimum(a, b) >= share * np.maximum(a, b)]
+            near = near[np.count_nonzero(signature[near] == signature[near + lag], axis=1) >= least_equal]
+            found.append(np.stack((node[near], node[near + lag])))
+            if sum(x.shape[1] for x in found) > 1 << 20:
+                found = [np.stack(spanning_links(*np.concatenate(found, axis=1)))]
+        a, b = spanning_links(*np.concatenate(found, axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def _candidates(rows: DataFrame, nodes: DataFrame, least_equal: int, every: bool) -> DataFrame:
-    """Pairs ``a, b`` of similar signatures among the rows ``band, part, node, label``."""
-    member = F.struct("node", "label", "signature")
-    gathered = (rows.join(nodes.select("node", "signature"), "node").groupBy("band", "part")
-                .agg(F.sort_array(F.collect_list(member)).alias("members")).where(F.size("members") > 1))
-    return gathered.select("members").mapInArrow(lambda b: _alike(b, least_equal, every), "a long, b long")
+def _clusters(nodes: DataFrame, least_percent: int) -> DataFrame:
+    """``node`` and ``cluster``: linked texts are in one cluster, but not all texts of one are linked."""
+    members = nodes.select("node", F.posexplode("bands").alias("place", "key"), "bands")
 
+    def with_size(rows: DataFrame) -> DataFrame:
+        return rows.join(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, owners: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have at least ``least_percent`` of their union in common."""
-    pairs = pairs.checkpoint()
-    ids = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node")
-           .select(F.coalesce("first_id", F.lit(0)).alias("key")).distinct())
-
+    sized = with_size(members.select("node", "key"))
+    # Members of a large band also meet by further bands, where only similar texts are left.
+    large = sized.where(F.col("size") > CHUNK).select("key").distinct()
+    others = F.transform(F.sequence(F.lit(1), F.lit(FURTHER_BANDS)),
+                         lambda i: F.xxhash64("key", F.element_at("bands", (F.col("place") + i) % (HASHES // BAND) + 1)))
+    divided = with_size(members.join(large, "key", "left_semi").select("node", F.explode(others).alias("key")))
+    met = sized.union(divided.select("key", "node", "size")).withColumn(
+        "part", F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / CHUNK)))
+    gathered = (met.join(nodes.select("node", "n_shingles", "signature"), "node").groupBy("key", "part")
+                .agg(F.collect_list(F.struct("node", "n_shingles", "signature")).alias("members")).where(F.size("members") > 1))
+    share = least_percent / 100
+    least_equal = int(HASHES * share - 6 * (HASHES * share * (1 - share)) ** 0.5)  # six standard deviations
+    links = gathered.select("members").mapInArrow(lambda b: _alike(b, least_equal, share), "a long, b long")
+    return connected_components(links).withColumnRenamed("component", "cluster")
+
+
+def _linked(nodes: np.ndarray, labels: np.ndarray, sets: list[np.ndarray], least_percent: int) -> list[tuple[int, int]]:
+    """Links that hold together what the full sets connect; members with equal labels are connected already."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(distinct), dtype=bool)
+    links, rest = [], np.arange(len(nodes))
+    while rest.size:
+        own = labels[rest] == labels[rest[0]]
+        waiting, rest = rest[own].tolist(), rest[~own]
+        while waiting and rest.size:
+            x = waiting.pop()
+            close = rest[100 * np.minimum(sizes[rest], sizes[x]) >= least_percent * np.maximum(sizes[rest], sizes[x])]
+            if not close.size:
+                continue
+            marked[codes[starts[x]:starts[x] + sizes[x]]] = True
+            inside = marked[codes[ranges(starts[close], sizes[close])]].astype(np.int64)
+            common = np.add.reduceat(inside, np.cumsum(sizes[close]) - sizes[close])
+            marked[codes[starts[x]:starts[x] + sizes[x]]] = False
+            near = close[100 * common >= least_percent * (sizes[close] + sizes[x] - common)]
+            reached, first = np.unique(labels[near], return_index=True)
+            links += [(int(nodes[x]), int(nodes[y])) for y in near[first]]
+            moved = np.isin(labels[rest], reached)
+            waiting += rest[moved].tolist()
+            rest = rest[~moved]
+    return links
+
+
+def _confirmed(rows: DataFrame, least_percent: int) -> DataFrame:
+    """Links ``a, b`` within each part of the rows ``cluster, part, node, label, hashes``."""
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for members in batch.column("members"):
+                flat = members.values
+                links += _linked(flat.field("node").to_numpy(), flat.field("label").to_numpy(),
+                                 [s.values.to_numpy() for s in flat.field("hashes")], least_percent)
+            a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    gathered = rows.groupBy("cluster", "part").agg(F.collect_list(F.struct("node", "label", "hashes")).alias("members"))
+    return gathered.where(F.size("members") > 1).select("members").mapInArrow(confirm, "a long, b long")
+
+
+def _full_sets(docs: DataFrame, owners: DataFrame, clusters: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and its ``hashes`` for all texts in clusters."""
     def sets(block: pa.RecordBatch) -> list[pa.Array]:
         found = [shingle_set(t, shingle_words) for t in as_bytes(block.column("text"))]
         nodes = np.array([xxhash.xxh64_intdigest(s) for s in found], dtype=np.uint64).view(np.int64)
         return [pa.array(nodes), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))]
 
+    ids = clusters.join(owners, "node").select(F.coalesce("first_id", F.lit(0)).alias("key")).distinct()
     texts = docs.withColumn("key", F.coalesce("id", F.lit(0))).join(ids, "key", "left_semi").select("text")
-    full = add_columns(texts, "text", "node long, hashes array<long>", sets, drop=["text"]).dropDuplicates(["node"]).checkpoint()
-    both = (pairs.join(full.select(F.col("node").alias("a"), F.col("hashes").alias("of_a")), "a")
-            .join(full.select(F.col("node").alias("b"), F.col("hashes").alias("of_b")), "b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (both.withColumn("common", common)
-            .where(100 * F.col("common") >= least_percent * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b"))
+    return add_columns(texts, "text", "node long, hashes array<long>", sets, drop=["text"]).dropDuplicates(["node"])
 
 
 def similar_texts(docs: DataFrame, shingle_words: int = 5, least_percent: int = 80,
@@ -149,32 +198,29 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, least_percent: int =
     ship_package(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = _sign(docs, shingle_words).checkpoint()
-    nodes = signed.where("node is not null").select("node", "bands", "signature").dropDuplicates(["node"]).checkpoint()
-    owners = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id"))
-    share = least_percent / 100
-    least_equal = int(HASHES * share - 6 * (HASHES * share * (1 - share)) ** 0.5)
-
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    parts = F.ceil(F.col("size") / CHUNK)
-    bucketed = members.join(sizes, "band").withColumn("parts", parts).checkpoint()
-    own_part = F.pmod(F.xxhash64("band", "node"), "parts")
-
-    # Every text with one partner: enough to join most groups.
-    near = _candidates(bucketed.withColumns({"part": own_part, "label": F.col("node")}), nodes, least_equal, every=False)
-    sure = _confirmed(near.groupBy("a").agg(F.min("b").alias("b")), docs, owners, shingle_words, least_percent).checkpoint()
-
-    # Bands that still hold several groups: all others meet every part of the largest.
-    labels = connected_components(sure)
-    labelled = (bucketed.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))
-    main = (labelled.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
-            .agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("labels")).where("labels > 1"))
-    spread = F.when(F.col("label") == F.col("main"), F.array(own_part)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    mixed = labelled.join(main, "band").withColumn("part", F.explode(spread))
-    rest = _candidates(mixed, nodes, least_equal, every=True).distinct()
-    links = sure.union(_confirmed(rest, docs, owners, shingle_words, least_percent))
-
+    named = signed.where("node is not null")
+    nodes = named.select("node", "n_shingles", "bands", "signature").dropDuplicates(["node"])
+    owners = named.groupBy("node").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
+
+    clusters = _clusters(nodes, least_percent)
+    parts = (clusters.join(owners, "node").groupBy("cluster").agg(F.sum("n_shingles").alias("size"))
+             .select("cluster", F.ceil(F.col("size") / PART).alias("parts")))
+    own_part = F.pmod(F.xxhash64("node"), "parts")
+    full = (_full_sets(docs, owners, clusters, shingle_words).join(clusters, "node").join(parts, "cluster")
+            .withColumns({"part": own_part, "label": F.col("node")}).checkpoint())
+    links = _confirmed(full, least_percent).checkpoint()
     groups = connected_components(links)
+
+    # Clusters in several parts: texts outside the largest group meet every part.
+    divided = full.where("parts > 1")
+    if not divided.isEmpty():
+        labelled = divided.drop("label").join(groups, "node", "left").withColumn("label", F.coalesce("component", "node"))
+        main = (labelled.groupBy("cluster", "label").agg(F.count("*").alias("n")).groupBy("cluster")
+                .agg(F.max(F.struct("n", "label"))["label"].alias("main")))
+        spread = F.when(F.col("label") == F.col("main"), F.array("part")).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+        met = labelled.join(main, "cluster").withColumn("part", F.explode(spread))
+        groups = connected_components(links.union(_confirmed(met, least_percent)))
+
     grouped = owners.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component"))
     component = grouped.join(smallest, "group").select("node", "component")
