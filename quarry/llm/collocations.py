@@ -1,13 +1,15 @@
 """Phrases whose words occur together far more often than apart.
 
-Tasks count phrases in a trie over word numbers whose containers are hash tables. A first word
-with many continuations bursts out of the common container into one of its own, and when memory
-is short the largest containers leave as sorted runs, whose counts Spark adds up by phrase.
+Tasks count phrases in a trie over word numbers whose leaves are containers of keys and counts. A
+first word with many continuations bursts out of the common container into one of its own. When
+memory is short the largest containers leave as sorted runs. A first scan merges the runs of all
+word pairs by prefix of their hashes and finds those that may be frequent; a second scan counts
+the phrases made of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,9 @@ MOST_WORDS = 3
 WORD_BITS = 20  # three word numbers fit a 64-bit key
 STRETCH = 1 << 18  # words counted at once
 BURST = 1 << 14  # entries that make a first word leave the common container
-MOST_ENTRIES = 1 << 20  # counted phrases that a task holds
-FILTER_BITS = 1 << 26  # size of the table that tells which pairs may be frequent
+MOST_ENTRIES = 1 << 22  # counted phrases that a task holds
+LEAST_MERGED = 1 << 12  # entries below which a container isn't worth merging
+FILTER_BITS = 26  # hash bits that tell which pairs may be frequent
 
 # Pieces end at . , ; : ! ? and line breaks. The byte 0xFF, which no UTF-8 text holds, marks the ends.
 END = b"\xff"
@@ -45,60 +48,84 @@ class WordNumbers(dict):
         return number
 
 
+def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys and the sums of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+
+
+class Container:
+    """Keys and their counts, gathered in sorted runs that are merged when they outgrow the rest."""
+
+    def __init__(self) -> None:
+        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = self.settled = 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        if len(keys):
+            self.runs.append((keys, counts))
+            self.size += len(keys)
+            if self.size > 2 * self.settled + LEAST_MERGED:
+                self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate([run[i] for run in self.runs] or [np.zeros(0, dtype=np.int64)]) for i in (0, 1))
+        self.runs = [merged(keys, counts)]
+        self.size = self.settled = len(self.runs[0][0])
+        return self.runs[0]
+
+
 class PhraseTrie:
     """Counts phrases of ``size`` words, given as keys made of their word numbers."""
 
     def __init__(self, size: int):
         self.first_word = (size - 1) * WORD_BITS
-        self.common: dict[int, int] = {}
-        self.burst: dict[int, dict[int, int]] = {}
+        self.common = Container()
+        self.burst: dict[int, Container] = {}
 
     def __len__(self) -> int:
-        return len(self.common) + sum(map(len, self.burst.values()))
+        return self.common.size + sum(c.size for c in self.burst.values())
 
     def add(self, keys: np.ndarray) -> None:
         keys, counts = np.unique(keys, return_counts=True)
         own = np.array(sorted(self.burst), dtype=np.int64)
         starts, ends = np.searchsorted(keys, own << self.first_word), np.searchsorted(keys, own + 1 << self.first_word)
-        done = 0
+        shared = np.ones(len(keys), dtype=bool)
         for word, start, end in zip(own.tolist(), starts.tolist(), ends.tolist()):
-            self._count(self.common, keys[done:start], counts[done:start])
-            self._count(self.burst[word], keys[start:end], counts[start:end])
-            done = end
-        self._count(self.common, keys[done:], counts[done:])
-        if len(self.common) > 4 * BURST:
+            self.burst[word].add(keys[start:end], counts[start:end])
+            shared[start:end] = False
+        self.common.add(keys[shared], counts[shared])
+        if self.common.settled > 4 * BURST:
             self._split()
 
-    @staticmethod
-    def _count(container: dict[int, int], keys: np.ndarray, counts: np.ndarray) -> None:
-        get = container.get
-        for key, n in zip(keys.tolist(), counts.tolist()):
-            container[key] = get(key, 0) + n
-
     def _split(self) -> None:
         """Give first words with ``BURST`` entries in the common container one of their own."""
-        keys = np.fromiter(self.common, dtype=np.int64, count=len(self.common))
-        words, entries = np.unique(keys >> self.first_word, return_counts=True)
-        for word in words[entries >= BURST].tolist():
-            self.burst[word] = {key: self.common.pop(key) for key in keys[keys >> self.first_word == word].tolist()}
-
-    def spill(self, keep: int) -> Iterator[tuple[list[int], list[int]]]:
+        keys, counts = self.common.merge()
+        words, starts, entries = np.unique(keys >> self.first_word, return_index=True, return_counts=True)
+        shared = np.ones(len(keys), dtype=bool)
+        for i in np.flatnonzero(entries >= BURST).tolist():
+            part = slice(starts[i], starts[i] + entries[i])
+            self.burst[int(words[i])] = Container()
+            self.burst[int(words[i])].add(keys[part], counts[part])
+            shared[part] = False
+        if not shared.all():
+            self.common = Container()
+            self.common.add(keys[shared], counts[shared])
+
+    def spill(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Take out the largest containers, as sorted runs, until at most ``keep`` entries are left."""
         left = len(self)
-        for word in sorted(self.burst, key=lambda w: -len(self.burst[w])):
+        for word in sorted(self.burst, key=lambda w: -self.burst[w].size):
             if left <= keep:
                 return
             container = self.burst.pop(word)
-            left -= len(container)
-            yield self._run(container)
+            left -= container.size
+            yield container.merge()
         if left > keep:
-            container, self.common = self.common, {}
-            yield self._run(container)
-
-    @staticmethod
-    def _run(container: dict[int, int]) -> tuple[list[int], list[int]]:
-        keys = sorted(container)
-        return keys, [container[key] for key in keys]
+            container, self.common = self.common, Container()
+            yield container.merge()
 
 
 class PhraseCounter:
@@ -106,16 +133,18 @@ class PhraseCounter:
 
     def __init__(self, lang: str, sizes: Sequence[int]):
         self.lang, self.sizes = lang, sizes
+        self.seed = xxhash.xxh64_intdigest(lang)
         self.reset()
 
     def reset(self) -> None:
         self.numbers = WordNumbers()
+        self.hashes = np.zeros(0, dtype=np.uint64)
         self.tries = {size: PhraseTrie(size) for size in self.sizes}
 
     def __len__(self) -> int:
         return sum(map(len, self.tries.values()))
 
-    def add(self, texts: list[bytes], frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    def add(self, texts: list[bytes], frequent: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Count the phrases of ``texts``; with ``frequent``, only those whose pairs are all in that table.
 
         Yields all counts when the words can't be numbered any more.
@@ -130,7 +159,8 @@ class PhraseCounter:
             pairs = at[:-1] << WORD_BITS | at[1:]
             whole = (at[:-1] > 0) & (at[1:] > 0)
             if frequent is not None:
-                whole[whole] = self._may_be_frequent(pairs[whole], frequent)
+                places = self.pair_hashes(pairs[whole]) >> np.uint64(64 - FILTER_BITS)
+                whole[whole] = (frequent[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             for size, trie in self.tries.items():
                 if size == 1:
                     keys, counts = at, at > 0
@@ -140,13 +170,17 @@ class PhraseCounter:
                     keys, counts = pairs[:-1] << WORD_BITS | at[2:], whole[:-1] & whole[1:]
                 trie.add(keys[:STRETCH][counts[:STRETCH]])
 
-    def _may_be_frequent(self, pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-        distinct, number = np.unique(pairs, return_inverse=True)
-        texts = self._phrases(distinct.tolist(), 2)
-        places = np.fromiter((xxhash.xxh64_intdigest(t, 42) for t in texts), dtype=np.uint64, count=len(texts)) % np.uint64(FILTER_BITS)
-        return (frequent[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)[number]
-
-    def _phrases(self, keys: list[int], size: int) -> list[bytes]:
+    def pair_hashes(self, pairs: np.ndarray) -> np.ndarray:
+        """Hashes of word pairs, which don't depend on the numbers of the words."""
+        new = self.numbers.words[len(self.hashes):]
+        if new:
+            own = np.fromiter((xxhash.xxh64_intdigest(w, self.seed) for w in new), dtype=np.uint64, count=len(new))
+            self.hashes = np.concatenate((self.hashes, own))
+        mixed = (self.hashes[pairs >> WORD_BITS] * np.uint64(0x9E3779B97F4A7C15)) ^ self.hashes[pairs & (1 << WORD_BITS) - 1]
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+        return mixed ^ mixed >> np.uint64(32)
+
+    def phrases(self, keys: list[int], size: int) -> list[bytes]:
         words, low = self.numbers.words, (1 << WORD_BITS) - 1
         if size == 1:
             return [words[k] for k in keys]
@@ -154,56 +188,93 @@ class PhraseCounter:
             return [b"%b %b" % (words[k >> WORD_BITS], words[k & low]) for k in keys]
         return [b"%b %b %b" % (words[k >> 2 * WORD_BITS], words[k >> WORD_BITS & low], words[k & low]) for k in keys]
 
-    def spill(self, keep: int) -> Iterator[pa.RecordBatch]:
+    def spill(self, keep: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for size, trie in self.tries.items():
             for keys, counts in trie.spill(keep):
-                for start in range(0, len(keys), 1 << 16):
-                    part = self._phrases(keys[start:start + (1 << 16)], size)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([self.lang] * len(part), pa.string()), pa.array([size] * len(part), pa.int32()),
-                         pa.array(part, pa.binary()).cast(pa.string()), pa.array(counts[start:start + len(part)], pa.int64())], schema=ROWS)
-
-
-def count_phrases(docs: DataFrame, sizes: Sequence[int], frequent: np.ndarray | None = None) -> DataFrame:
-    """``lang, size, phrase, n`` for all phrases of the given sizes in the rows ``lang, text``."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    table = spark.sparkContext.broadcast(frequent)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: dict[str, PhraseCounter] = {}
-        for block in text_blocks(batches, "text", 1 << 20):
-            texts = as_bytes(block.column("text"))
-            langs = np.array(block.column("lang").to_pylist(), dtype=object)
-            for lang in set(langs.tolist()):
-                counter = counters.setdefault(lang, PhraseCounter(lang, sizes))
-                yield from counter.add([texts[i] for i in np.flatnonzero(langs == lang)], table.value)
-            if sum(map(len, counters.values())) > MOST_ENTRIES:
-                for counter in counters.values():
-                    yield from counter.spill(len(counter) // 4)
-            if sum(len(counter.numbers) for counter in counters.values()) > 1 << WORD_BITS:
-                for counter in counters.values():
-                    yield from counter.spill(0)
+                yield size, keys, counts
+
+
+def _count(batches: Iterator[pa.RecordBatch], sizes: Sequence[int], frequent: np.ndarray | None,
+           write: Callable[[PhraseCounter, int, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of the rows ``lang, text`` and ``write`` every run that leaves a counter."""
+    counters: dict[str, PhraseCounter] = {}
+    for block in text_blocks(batches, "text", 1 << 20):
+        texts = as_bytes(block.column("text"))
+        langs = np.array(block.column("lang").to_pylist(), dtype=object)
+        for lang in set(langs.tolist()):
+            counter = counters.setdefault(lang, PhraseCounter(lang, sizes))
+            for run in counter.add([texts[i] for i in np.flatnonzero(langs == lang)], frequent):
+                yield from write(counter, *run)
+        crowded = sum(len(c.numbers) for c in counters.values()) > 1 << WORD_BITS
+        if crowded or sum(map(len, counters.values())) > MOST_ENTRIES:
+            for counter in counters.values():
+                for run in counter.spill(0 if crowded else len(counter) // 4):
+                    yield from write(counter, *run)
+                if crowded:
                     counter.reset()
-        for counter in counters.values():
-            yield from counter.spill(0)
-
-    runs = docs.select("lang", "text").mapInArrow(count, "lang string, size int, phrase string, n long")
-    return runs.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    for counter in counters.values():
+        for run in counter.spill(0):
+            yield from write(counter, *run)
 
 
-def _pair_table(pairs: DataFrame) -> np.ndarray:
-    """One bit per hash value of the given phrases, ``FILTER_BITS`` in all however many there are.
+def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
+    """A table of ``2 ** FILTER_BITS`` bits, in which the hashes of all frequent word pairs are set.
 
-    Tasks look phrases up by the same hash. Different phrases may share a bit, so a set bit only
-    says that a phrase may be among them.
+    Other pairs may share a bit with one of them. The table has the same size for any input.
     """
-    place = F.pmod(F.xxhash64("phrase"), F.lit(FILTER_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    words = pairs.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    table[words["at"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    return table.view(np.uint64)
+    # About as many prefixes for each part of the input, so that each holds a bounded share of it.
+    prefix_bits = min(FILTER_BITS - 3, (64 * docs.rdd.getNumPartitions()).bit_length())
+
+    def write(counter: PhraseCounter, _: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        hashes, counts = merged(counter.pair_hashes(keys), counts)
+        prefixes, starts = np.unique(hashes >> np.uint64(64 - prefix_bits), return_index=True)
+        ends = [*starts[1:], len(hashes)]
+        counts = np.minimum(counts, (1 << 32) - 1).astype("<u4")  # far beyond what counts as frequent
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(prefixes.astype(np.int64)), pa.array([hashes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+             pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], names=["prefix", "hashes", "counts"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the runs of each prefix, which come one after the other."""
+        prefix, held = None, Container()
+
+        def places() -> pa.RecordBatch:
+            hashes, counts = held.merge()
+            found = np.unique(hashes.view(np.uint64)[counts >= least_count] >> np.uint64(64 - FILTER_BITS))
+            return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["place"])
+
+        for batch in batches:
+            for own, hashes, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != prefix and held.size:
+                    yield places()
+                    held = Container()
+                prefix = own
+                held.add(np.frombuffer(hashes, dtype=np.int64), np.frombuffer(counts, dtype="<u4").astype(np.int64))
+        yield places()
+
+    runs = docs.select("lang", "text").mapInArrow(lambda b: _count(b, [2], None, write), "prefix long, hashes binary, counts binary")
+    found = runs.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(merge, "place long")
+    bit = F.call_function("shiftleft", F.lit(1), (F.col("place") % 8).cast("int"))
+    table = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
+    filled = found.groupBy(F.shiftright("place", 3).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table[filled["at"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64)
+    return table
+
+
+def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``lang, size, phrase, n`` for all words, and for the phrases whose pairs are all in the table ``frequent``."""
+    table = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def write(counter: PhraseCounter, size: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(keys), 1 << 16):
+            part = counter.phrases(keys[start:start + (1 << 16)].tolist(), size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([counter.lang] * len(part), pa.string()), pa.array([size] * len(part), pa.int32()),
+                 pa.array(part, pa.binary()).cast(pa.string()), pa.array(counts[start:start + len(part)], pa.int64())], schema=ROWS)
+
+    runs = docs.select("lang", "text").mapInArrow(lambda b: _count(b, [1, 2, MOST_WORDS], table.value, write),
+                                                  "lang string, size int, phrase string, n long")
+    return runs.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
 def find_collocations(docs: DataFrame, least_count: int = 10, top: int = 2000, contained_percent: int = 50,
@@ -218,13 +289,11 @@ def find_collocations(docs: DataFrame, least_count: int = 10, top: int = 2000, c
     repeated rows count each time; other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
+    ship_package(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    short = count_phrases(docs, [1, 2]).checkpoint()
-    n_words = short.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n_words"))
-    frequent = short.where(F.col("n") >= least_count)
-    # Both pairs of a frequent triple are frequent themselves.
-    triples = count_phrases(docs, [MOST_WORDS], _pair_table(frequent.where("size = 2"))).where(F.col("n") >= least_count)
-    counts = frequent.union(triples).checkpoint()
+    counted = count_phrases(docs, frequent_pairs(docs, least_count)).checkpoint()
+    n_words = counted.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n_words"))
+    counts = counted.where(F.col("n") >= least_count)
 
     def words(first: int | F.Column, length: int | F.Column) -> F.Column:
         return F.array_join(F.slice(F.split("phrase", " "), first, length), " ")

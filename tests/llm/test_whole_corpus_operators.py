@@ -31,9 +31,10 @@ def components(sets: list[frozenset], percent: int) -> list[int]:
     return label
 
 
-@pytest.mark.parametrize("chunk", [256, 5])
-def test_similar_texts_match_brute_force(spark, texts, monkeypatch, chunk):
+@pytest.mark.parametrize("chunk,part", [(512, 1 << 21), (5, 600)])
+def test_similar_texts_match_brute_force(spark, texts, monkeypatch, chunk, part):
     monkeypatch.setattr(minhash, "CHUNK", chunk)
+    monkeypatch.setattr(minhash, "PART", part)
     draw = random.Random(8)
     bases = [[f"w{draw.randrange(300)}" for _ in range(n)] for n in (8, 60, 200)]
     rows = [*texts, *texts[4:7], *(edited(draw, base, i % 12) for base in bases for i in range(40))]
@@ -119,7 +120,7 @@ def strongest(docs: list[tuple], least: int, top: int) -> list[tuple]:
 @pytest.mark.parametrize("small", [False, True])
 def test_collocations_match_brute_force(spark, texts, no_docs, monkeypatch, small):
     if small:  # containers burst, spill and renumber all the time; phrases cross the stretches
-        for name, value in {"BURST": 2, "MOST_ENTRIES": 50, "STRETCH": 7}.items():
+        for name, value in {"BURST": 2, "MOST_ENTRIES": 50, "STRETCH": 7, "LEAST_MERGED": 3}.items():
             monkeypatch.setattr(collocations, name, value)
     draw = random.Random(10)
     words = ["New", "York", "city", "of", "a", "é!", "x,", "b\n", "über", "\x00", "end."]
@@ -138,6 +139,6 @@ def test_burst_containers_keep_all_counts():
     assert trie.burst
     found = Counter()
     for run, counts in trie.spill(0):
-        assert run == sorted(run)
-        found.update(dict(zip(run, counts)))
+        assert (np.diff(run) > 0).all()
+        found.update(dict(zip(run.tolist(), counts.tolist())))
     assert found == Counter(keys.tolist()) and not len(trie)
