@@ -55,17 +55,18 @@ def _template_grams(spark: SparkSession) -> DataFrame:
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Places of licence wording in every text.
 
-    Returns one row per input row: ``id`` and ``places``, an array of ``template``, ``label``,
+    Returns one row per input row: ``id``, ``n_words`` and ``places``, an array of ``template``, ``label``,
     ``exact`` (a phrase), ``start`` (word position), ``covered`` (share of the template found)
     sorted by start. Phrases must occur word for word; notices need ``LEAST_COVERED``. A null
     or empty text has no places; rows with equal ids are kept apart; other columns are ignored.
     """
     words = F.regexp_extract_all(F.translate(F.col(text_col), UPPER, LOWER), F.lit(WORD), F.lit(0))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), words.alias("words"))
+    rows = rows.withColumn("n_words", F.coalesce(F.array_size("words"), F.lit(0)).cast("long"))
     rest = F.greatest(F.size("words"), F.lit(1))
     runs = F.arrays_zip(F.col("words").alias("w1"), F.slice("words", 2, rest).alias("w2"), F.slice("words", 3, rest).alias("w3"))
-    grams = (rows.select("row", "id", F.posexplode_outer(runs).alias("at", "gram"))
-             .select("row", "id", "at", "gram.*").withColumn("hash", F.xxhash64("w1", "w2")))
+    grams = (rows.select("row", "id", "n_words", F.posexplode_outer(runs).alias("at", "gram"))
+             .select("row", "id", "n_words", "at", "gram.*").withColumn("hash", F.xxhash64("w1", "w2")))
     # The templates are a fixed list of some hundred rows.
     templates = F.broadcast(_template_grams(docs.sparkSession))
     same = ((F.col("hash") == F.col("t_hash")) & (F.col("w1") == F.col("t1")) & (F.col("w2") == F.col("t2"))
@@ -73,16 +74,16 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # The first word stays without a match too, so that every text keeps a row.
     votes = (grams.join(templates, same, "left").where(F.col("template").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
              .withColumn("diagonal", F.col("at") - F.col("t_at")))
-    diagonals = (votes.groupBy("row", "id", "template", "label", "exact", "n_grams", "diagonal")
+    diagonals = (votes.groupBy("row", "id", "n_words", "template", "label", "exact", "n_grams", "diagonal")
                  .agg(F.collect_set("t_at").alias("found")))
     # A phrase's diagonals stay apart; those of a notice join when they are close.
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT)
     places = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("place", F.sum("new").over(along))
-              .groupBy("row", "id", "template", "label", "exact", "n_grams", "place")
+              .groupBy("row", "id", "n_words", "template", "label", "exact", "n_grams", "place")
               .agg(F.min("diagonal").alias("start"), F.flatten(F.collect_list("found")).alias("found"))
               .withColumn("covered", F.size(F.array_distinct("found")) / F.col("n_grams")))
     whole = F.when(F.col("exact"), F.col("covered") == 1).otherwise(F.col("covered") >= LEAST_COVERED)
     place = F.when(whole, F.struct(F.greatest("start", F.lit(0)).cast("long").alias("start"), "template", "label", "exact", "covered"))
-    return places.groupBy("row", "id").agg(F.sort_array(F.collect_list(place)).alias("places")).drop("row")
+    return places.groupBy("row", "id", "n_words").agg(F.sort_array(F.collect_list(place)).alias("places")).drop("row")
