@@ -22,7 +22,7 @@ PAGE = 64  # entries of an inner node
 LEAF = 1024  # vectors of a leaf
 SHARD = 1 << 15  # vectors of a tree
 QUERY_BLOCK = 1 << 14  # queries that one pass over the vectors answers
-LARGEST = 1 << 28  # components from this size on would overflow the scores
+LARGEST = 1 << 28  # vectors with components from this size on are scored with unbounded integers
 
 
 @dataclass
@@ -35,6 +35,28 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
+def _offer(best: list[tuple[int, int]], k: int, own_id: int, ids: list[int], scores: list[int]) -> None:
+    """Keep the ``k`` best of ``best``, a heap of pairs (score, -id), and the given vectors."""
+    for vec_id, score in zip(ids, scores):
+        if vec_id == own_id:
+            continue
+        if len(best) < k:
+            heapq.heappush(best, (score, -vec_id))
+        elif (score, -vec_id) > best[0]:
+            heapq.heapreplace(best, (score, -vec_id))
+
+
+def _is_large(vectors: np.ndarray) -> np.ndarray:
+    return ((vectors >= LARGEST) | (vectors <= -LARGEST)).any(axis=1)
+
+
+def _score_exactly(ids: np.ndarray, vectors: np.ndarray, own_id: int, query: np.ndarray, k: int, best: list[tuple[int, int]]) -> None:
+    """Improve ``best`` with vectors whose products may pass 64 bits; such scores count as the nearest long."""
+    limits = np.iinfo(np.int64)
+    scores = vectors.astype(object) @ query.astype(object)
+    _offer(best, k, own_id, ids.tolist(), [min(max(s, limits.min), limits.max) for s in scores])
+
+
 class MTree:
     """An M-tree over integer vectors (rows of ``vectors``), built from the top."""
 
@@ -95,13 +117,7 @@ class MTree:
                 if len(best) == k:
                     good = scores >= best[0][0]
                     entries, scores = entries[good], scores[good]
-                for score, vec_id in zip(scores.tolist(), self.ids[entries].tolist()):
-                    if vec_id == own_id:
-                        continue
-                    if len(best) < k:
-                        heapq.heappush(best, (score, -vec_id))
-                    elif (score, -vec_id) > best[0]:
-                        heapq.heapreplace(best, (score, -vec_id))
+                _offer(best, k, own_id, self.ids[entries].tolist(), scores.tolist())
                 continue
             near = np.flatnonzero(least - node.radius <= limit)
             far = distance(node.entries[near])
@@ -136,8 +152,8 @@ def largest_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5, s
     """For each row where ``is_query`` holds, the ``k`` other rows with the largest inner product.
 
     Components x count as ``floor(scale * x)``. Returns ``query_id``, ``rank`` from 1, ``id`` and
-    ``score``; equal scores are ranked by id. Rows with a null vector, or one with null,
-    non-finite or huge components (``LARGEST`` after scaling), take no part. A shorter vector
+    ``score``; equal scores are ranked by id. Rows with a null vector, or one with null
+    or non-finite components, take no part. Components and scores beyond 64 bits count as the nearest long. A shorter vector
     counts as filled up with zeros. Of queries with equal ids the smallest vector counts; rows
     with the query's id are no candidates for it.
 
@@ -146,7 +162,7 @@ def largest_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5, s
     spark = vectors.sparkSession
     ship_package(spark)
     scaled = F.transform(F.col(vector_col), lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
-    usable = F.forall(F.col(vector_col), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < LARGEST))
+    usable = F.forall(F.col(vector_col), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
     rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & usable).select(
         F.col(id_col).cast("long").alias("id"), scaled.alias("vector"), is_query.alias("asks"))
     queries = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
@@ -164,11 +180,17 @@ def largest_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5, s
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, asked = shared.value
             best: list[list[tuple[int, int]]] = [[] for _ in ids]
-            longest2 = int((asked ** 2).sum(axis=1).max(initial=0))
-            for shard in _shards(batches, asked.shape[1]):
-                tree = MTree(*shard, longest2)
-                for own_id, query, own in zip(ids, asked, best):
-                    tree.search(own_id, query, k, own)
+            large_query = _is_large(asked)
+            longest2 = int((asked[~large_query] ** 2).sum(axis=1).max(initial=0))
+            for vec_ids, shard in _shards(batches, asked.shape[1]):
+                large = _is_large(shard)
+                tree = MTree(vec_ids[~large], shard[~large], longest2) if not large.all() else None
+                for own_id, query, is_large, own in zip(ids, asked, large_query, best):
+                    if tree and not is_large:
+                        tree.search(own_id, query, k, own)
+                    if is_large or large.any():
+                        apart = large | is_large
+                        _score_exactly(vec_ids[apart], shard[apart], own_id, query, k, own)
             yield pa.RecordBatch.from_pylist(
                 [{"query_id": q, "id": -i, "score": s} for q, own in zip(ids, best) for s, i in own],
                 schema=pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.int64())]))
