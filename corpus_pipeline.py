@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from quarry.llm.bpe import encode_texts, load_vocabulary
 from quarry.llm.decontamination import find_benchmark_passages, without_spans
 from quarry.llm.language import UNDETERMINED, fit_language_model, predict_language
 from quarry.llm.secrets import find_secrets, redacted
@@ -82,9 +82,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, ``tokens``, their number, and whether they decode to the text they came from."""
     vocabulary = load_vocabulary()
     keyed = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"), "text")
-    decoded = decode_tokens(encode_texts(keyed, vocabulary), vocabulary)
-    return decoded.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"),
-                          (F.sha2("decoded", 256) == F.col("digest")).alias("exact"))
+    return encode_texts(keyed, vocabulary, with_decoded=True).select(
+        "doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"),
+        (F.sha2("decoded", 256) == F.col("digest")).alias("exact"))
 
 
 STAGES = [

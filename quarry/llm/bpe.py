@@ -22,7 +22,9 @@ from quarry.llm.batches import add_columns, ranges
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pre-tokens whose ids a worker remembers, in each of two generations.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
+# Tokens decoded at once, which bounds the memory for the places of their bytes.
+DECODED = 1 << 16
 
 
 class PerfectHash:
@@ -156,7 +158,15 @@ class Vocabulary:
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all tokens in a row, and the length of each."""
         lengths = self.lengths[ids]
-        return self.bytes[ranges(self.starts[ids], lengths)], lengths
+        pieces = [self.bytes[ranges(self.starts[ids[i:i + DECODED]], lengths[i:i + DECODED])] for i in range(0, len(ids), DECODED)]
+        return np.concatenate(pieces or [self.bytes[:0]]), lengths
+
+    def decode_lists(self, tokens: pa.ListArray) -> pa.Array:
+        """The bytes that each list of token ids stands for."""
+        data, lengths = self.decode(tokens.flatten().to_numpy())
+        offsets = tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
+        ends = np.concatenate(([0], np.cumsum(lengths)))[offsets].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
 
 def load_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> Vocabulary:
@@ -165,9 +175,9 @@ def load_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoke
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
-                 pattern: str = SPLIT_PATTERN) -> DataFrame:
+                 pattern: str = SPLIT_PATTERN, with_decoded: bool = False) -> DataFrame:
     """``docs`` with ``tokens`` (array of token ids) in place of the text; a null or empty text
-    has none.
+    has none. ``with_decoded`` adds ``decoded``, the bytes that these ids stand for.
 
     Special tokens aren't recognised: their names are ordinary text. A column that is called
     ``tokens`` already is replaced.
@@ -182,20 +192,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
             known = shared.value.resolve(pieces)
             ids.append(np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<i4"))
             ends.append(ends[-1] + len(ids[-1]))
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))]
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+        return [tokens, shared.value.decode_lists(tokens)] if with_decoded else [tokens]
 
-    return add_columns(docs, text_col, "tokens array<int>", encode, drop=[text_col])
+    fields = "tokens array<int>" + ", decoded binary" * with_decoded
+    return add_columns(docs, text_col, fields, encode, drop=[text_col])
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its ``tokens`` stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def decode(block: pa.RecordBatch) -> list[pa.Array]:
-        tokens = block.column("tokens")
-        data, lengths = shared.value.decode(tokens.flatten().to_numpy())
-        offsets = tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
-        ends = np.concatenate(([0], np.cumsum(lengths)))[offsets].astype(np.int32)
-        return [pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(ends), pa.py_buffer(data)])]
-
-    return add_columns(encoded, "tokens", "decoded binary", decode)
+    return add_columns(encoded, "tokens", "decoded binary", lambda block: [shared.value.decode_lists(block.column("tokens"))])

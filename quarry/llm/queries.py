@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from quarry.llm.bpe import encode_texts, load_vocabulary
 from quarry.llm.collocations import find_collocations
 from quarry.llm.decontamination import find_benchmark_passages
 from quarry.llm.html_text import extract_main_text
@@ -71,9 +71,8 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     vocabulary = load_vocabulary()
-    encoded = encode_texts(_texts(spark, data_dir), vocabulary)
     ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_texts(_texts(spark, data_dir), vocabulary, with_decoded=True).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -87,7 +86,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(F.transform(found, lambda p: p["label"]))), ",")
 
     return find_licenses(read_table(spark, data_dir, "documents")).select(
-        F.col("id").alias("doc_id"), F.size(phrases).cast("long").alias("n_base"),
+        F.col("id").alias("doc_id"), "n_words", F.size(phrases).cast("long").alias("n_base"),
         F.array_min(F.transform(phrases, lambda p: p["start"])).alias("first_word"),
         F.array_max(F.transform(phrases, lambda p: p["start"])).alias("last_word"),
         labels(phrases).alias("base_labels"), labels(places).alias("labels"),
