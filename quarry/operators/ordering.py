@@ -8,9 +8,9 @@ the partition. The sorted table is checkpointed to the shared checkpoint folder
 counting job and the numbering job see the same partitions, and a lost executor
 recomputes nothing upstream of it.
 
-``exact_quantiles`` builds linearly interpolated quantiles on top of it, per group,
-reading only the order statistics it needs; unlike an in-memory percentile aggregate,
-no group's values are ever held by a single task.
+``exact_quantiles`` finds linearly interpolated quantiles by selection, per group: a sketch
+brackets each quantile, one pass counts the values below the bracket, and only the few values
+inside it are sorted.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
+from quarry.sources.sinks import with_known_size
+
+SKETCH_ACCURACY = 5000  # ranks of the quantile sketch are off by at most one part in so many
 
 
 def _as_col(c) -> Column:
@@ -96,27 +99,39 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ``v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)])`` with ``h = p(n-1)``
     (1, 2, 3, 10 gives Q1 = 1.75). Returns ``group_cols, p, value, n``.
     """
-    group_cols = list(group_cols)
     v = F.col(value_col).cast("double")
-    vals = (df.select(*group_cols, v.alias("_v"))
-            .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-            # A random tie-break lets range partitioning split a value repeated by
-            # a large share of the rows.
-            .withColumn("_tie", F.rand(17)))
-    placed = with_position(vals, [*group_cols, "_v", "_tie"], pos_col="_pos")
-    bounds = placed.groupBy(*group_cols).agg(F.min("_pos").alias("_start"),
-                                             F.count(F.lit(1)).alias("n"))
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (bounds.select(*group_cols, "_start", "n", F.explode(prob_arr).alias("p"))
-               .withColumn("_h", F.col("p") * (F.col("n") - 1))
-               .withColumn("_lo", F.col("_start") + F.floor("_h"))
-               .withColumn("_hi", F.col("_start") + F.ceil("_h"))
-               .withColumn("_frac", F.col("_h") - F.floor("_h")))
-    wanted = targets.select(F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
-    picked = placed.join(wanted.distinct(), "_pos", "left_semi").select("_pos", "_v")
-    lo = picked.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    return (targets.join(lo, "_lo").join(hi, "_hi")
-            .select(*group_cols, "p",
-                    (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("value"),
-                    "n"))
+    # One key for all group columns; structs are equal when their fields are, missing ones too.
+    values = (df.select(F.struct(F.lit(0).alias("_all"), *group_cols).alias("_group"), v.alias("_v"))
+              .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    found = _select_quantiles(values, probs, 2 / SKETCH_ACCURACY)
+    if not found.where(~F.col("_inside")).isEmpty():
+        found = _select_quantiles(values, probs, 1.0)  # a bracket missed its quantile: take the whole range
+    frac = F.col("_h") - F.floor("_h")
+    return found.select(*[F.col("_group")[c].alias(c) for c in group_cols], "p",
+                        (F.col("_low") + frac * (F.col("_high") - F.col("_low"))).alias("value"), "n")
+
+
+def _select_quantiles(values: DataFrame, probs: Sequence[float], margin: float) -> DataFrame:
+    """The order statistics on both sides of each quantile, from values within ``margin`` of its rank.
+
+    ``_inside`` tells whether both lie in the bracket.
+    """
+    ends = [min(max(p + side * margin, 0.0), 1.0) for side in (-1, 1) for p in probs]
+    sketch = with_known_size(values.groupBy("_group").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", ends, SKETCH_ACCURACY).alias("_ends")))
+    k = len(probs)
+    # Values below a bracket are one NULL entry each, which partial aggregation merges.
+    entries = F.filter(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(
+        i.alias("i"), F.when(F.col("_v") >= F.col("_ends")[i], F.col("_v")).alias("v"), (F.col("_v") <= F.col("_ends")[i + k]).alias("low"))),
+        lambda e: e["low"])
+    counted = (values.join(sketch, "_group").select("_group", F.explode(entries).alias("_e"))
+               .groupBy("_group", F.col("_e.i").alias("i"), F.col("_e.v").alias("v")).agg(F.count(F.lit(1)).alias("m")))
+    upto = F.sum("m").over(Window.partitionBy("_group", "i").orderBy(F.col("v").asc_nulls_first()))
+    prob = F.array(*[F.lit(float(p)) for p in probs])[F.col("i")]
+    ranked = (counted.withColumn("_upto", upto).join(sketch.select("_group", "n"), "_group")
+              .withColumn("p", prob).withColumn("_h", F.col("p") * (F.col("n") - 1)))
+    below = F.coalesce(F.max(F.when(F.col("v").isNull(), F.col("_upto"))), F.lit(0))
+    return with_known_size(ranked.groupBy("_group", "p", "n", "_h").agg(
+        F.min(F.when(F.col("_upto") > F.floor("_h"), F.col("v"))).alias("_low"),
+        F.min(F.when(F.col("_upto") > F.ceil("_h"), F.col("v"))).alias("_high"), below.alias("_below"))
+        .withColumn("_inside", (F.col("_below") <= F.floor("_h")) & F.col("_high").isNotNull()))

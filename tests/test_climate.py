@@ -64,7 +64,8 @@ def test_histogram_counts_every_value(spark, sf_dir):
 def test_box_stats_whiskers_inside_data(spark, sf_dir):
     for r in climate.box_plot_stats(spark, sf_dir).collect():
         assert r.q1 <= r.median <= r.q3
-        assert r.whisker_lo <= r.q1 or r.n_outliers >= 0
+        reach = 1.5 * (r.q3 - r.q1)
+        assert r.q1 - reach <= r.whisker_lo <= r.q1 and r.q3 <= r.whisker_hi <= r.q3 + reach
 
 
 def test_correlations_symmetric(spark, sf_dir):

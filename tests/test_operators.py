@@ -26,6 +26,26 @@ def test_exact_quantiles_interpolate(spark):
     assert got[("b", 0.75)] == 5.0
 
 
+def test_exact_quantiles_of_groups_ties_and_long_tails(spark):
+    rng = np.random.default_rng(4)
+    groups = {"tail": rng.lognormal(0, 3, 30_000), "ties": np.repeat([1.0, 2.0, 7.0], [9000, 9001, 2]), None: rng.normal(0, 1, 501)}
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double").repartition(7)
+    probs = [0.0, 0.01, 0.5, 0.75, 1.0]
+    got = {(r.g, r.p): (r.value, r.n) for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert got.keys() == {(g, p) for g in groups for p in probs}
+    for (g, p), (value, n) in got.items():
+        assert n == len(groups[g]) and value == pytest.approx(np.quantile(groups[g], p), rel=1e-12)
+    assert exact_quantiles(df.where("false"), ["g"], "v", probs).count() == 0
+
+
+def test_box_stats_and_upper_outliers(spark):
+    df = spark.createDataFrame([(float(v),) for v in (-40, 1, 2, 3, 4, 5, 6, 7, 30, 90)] + [(None,)], "value double")
+    r = stats.box_stats(df, []).first()
+    assert (r.n, r.q1, r.median, r.q3, r.whisker_lo, r.whisker_hi, r.n_outliers) == (10, 2.25, 4.5, 6.75, 1.0, 7.0, 3)
+    flagged = stats.flag_outliers(df, "value", "high").collect()
+    assert len(flagged) == 11 and {r["value"] for r in flagged if r.high} == {30.0, 90.0}
+
+
 def test_positions_are_a_permutation(spark):
     df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000).repartition(13)
     placed = with_position(df, ["k"], "pos").collect()
@@ -51,12 +71,12 @@ def test_correlation_pairwise_and_constant(spark):
 
 
 def test_rounding_rules(spark):
-    df = spark.createDataFrame([(1.005, 1.015, 0.1225, None)], "a double, b double, c double, d double")
-    r = df.select(round_half_up("a", 2).alias("a"), round_half_up("b", 2).alias("b"),
+    df = spark.createDataFrame([(1.005, 1.015, 0.1225, None, 1.00499999999999)], "a double, b double, c double, d double, e double")
+    r = df.select(round_half_up("a", 2).alias("a"), round_half_up("b", 2).alias("b"), round_half_up("e", 2).alias("e"),
                   round_half_even("a", 2).alias("ea"), round_half_even("b", 2).alias("eb"),
                   format_percent("c").alias("p"), format_percent("d").alias("q")).first()
-    assert (r.a, r.b) == (1.01, 1.02)
-    assert (r.ea, r.eb) == (1.0, 1.02) or (r.ea, r.eb) == (1.0, 1.01)
+    assert (r.a, r.b, r.e) == (1.01, 1.02, 1.0)
+    assert (r.ea, r.eb) == (1.0, 1.02)
     assert r.p == "12.2%" and r.q is None
 
 
