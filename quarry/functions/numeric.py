@@ -43,15 +43,8 @@ def safe_divide(a, b, default=None) -> Column:
 
 
 def round_half_up(c, digits: int = 0) -> Column:
-    """Round half away from zero, as SQL rounds decimals (1.005 -> 1.01).
-
-    The value first becomes a decimal with ten places, which absorbs the last-bit error
-    of a computed mean (107.40499999999999 is taken as 107.405); values too large for
-    that decimal are rounded as doubles.
-    """
-    col = _col(c)
-    as_decimal = F.round(col.try_cast("decimal(38,10)"), digits).cast("double")
-    return F.coalesce(as_decimal, F.round(col, digits))
+    """Round half away from zero on the value's shortest decimal form (1.005 -> 1.01)."""
+    return F.round(_col(c), digits)
 
 
 def round_half_even(c, digits: int = 0) -> Column:

@@ -280,7 +280,7 @@ WITH per_player AS (
 scored AS (
   SELECT player_name,
          CAST(round(CAST(0.4 * p + 0.2 * t + 0.2 * a + 0.2 * coalesce(p / nullif(ds, 0), 0)
-                         AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weighted_score
+                         AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weighted_score
   FROM per_player)
 SELECT CAST(row_number() OVER (ORDER BY weighted_score DESC NULLS LAST, player_name) AS INTEGER) AS rank,
        player_name, weighted_score
@@ -296,7 +296,7 @@ WITH g AS (
 s AS (
   SELECT player_name, age, season,
          CAST(round(CAST(0.4 * p + 0.2 * t + 0.2 * a + 0.2 * coalesce(p / nullif(ds, 0), 0)
-                         AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weighted_score
+                         AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weighted_score
   FROM g)
 SELECT player_name, age, season, weighted_score,
        lag(weighted_score) OVER w AS prev_score,
@@ -313,7 +313,7 @@ WITH per_player AS (
 scored AS (
   SELECT player_name,
          CAST(round(CAST(0.4 * p + 0.2 * t + 0.2 * a + 0.2 * coalesce(p / nullif(ds, 0), 0)
-                         AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weighted_score
+                         AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weighted_score
   FROM per_player),
 top AS (
   SELECT player_name FROM scored
@@ -332,7 +332,7 @@ WITH per_player AS (
 scored AS (
   SELECT player_name,
          CAST(round(CAST(0.4 * p + 0.2 * t + 0.2 * a + 0.2 * coalesce(p / nullif(ds, 0), 0)
-                         AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weighted_score
+                         AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weighted_score
   FROM per_player),
 top AS (
   SELECT player_name FROM scored
@@ -354,14 +354,14 @@ WITH p AS (
   FROM player_seasons GROUP BY player_name),
 m AS (SELECT avg(h) AS mh, avg(w) AS mw FROM p)
 SELECT player_name AS player, college, origin,
-       CAST(round(CAST(h AS DECIMAL(38, 10)), 2) AS DOUBLE) AS height,
-       CAST(round(CAST(mh AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_height,
-       CAST(round(CAST(h - mh AS DECIMAL(38, 10)), 2) AS DOUBLE) AS height_diff,
-       CAST(round(CAST(w AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weight,
-       CAST(round(CAST(mw AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_weight,
-       CAST(round(CAST(w - mw AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weight_diff,
+       CAST(round(CAST(h AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS height,
+       CAST(round(CAST(mh AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS avg_height,
+       CAST(round(CAST(h - mh AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS height_diff,
+       CAST(round(CAST(w AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weight,
+       CAST(round(CAST(mw AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS avg_weight,
+       CAST(round(CAST(w - mw AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weight_diff,
        seasons_played, nb_of_teams, teams,
-       CAST(round(CAST(pts AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_points
+       CAST(round(CAST(pts AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS avg_points
 FROM p, m
 """
 
@@ -373,7 +373,7 @@ per_player AS (
 scored AS (
   SELECT player_name,
          CAST(round(CAST(0.4 * p + 0.2 * t + 0.2 * a + 0.2 * coalesce(p / nullif(ds, 0), 0)
-                         AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weighted_score
+                         AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weighted_score
   FROM per_player),
 top AS (
   SELECT CAST(row_number() OVER (ORDER BY weighted_score DESC NULLS LAST, player_name) AS INTEGER) AS rank,
@@ -392,14 +392,14 @@ p AS (
   FROM player_seasons WHERE player_name IN (SELECT player_name FROM top) GROUP BY player_name),
 m AS (SELECT avg(h) AS mh, avg(w) AS mw FROM p)
 SELECT top.rank AS player_id, top.player_name AS player, top.weighted_score, college, origin,
-       CAST(round(CAST(h AS DECIMAL(38, 10)), 2) AS DOUBLE) AS height,
-       CAST(round(CAST(mh AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_height,
-       CAST(round(CAST(h - mh AS DECIMAL(38, 10)), 2) AS DOUBLE) AS height_diff,
-       CAST(round(CAST(w AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weight,
-       CAST(round(CAST(mw AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_weight,
-       CAST(round(CAST(w - mw AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weight_diff,
+       CAST(round(CAST(h AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS height,
+       CAST(round(CAST(mh AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS avg_height,
+       CAST(round(CAST(h - mh AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS height_diff,
+       CAST(round(CAST(w AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weight,
+       CAST(round(CAST(mw AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS avg_weight,
+       CAST(round(CAST(w - mw AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weight_diff,
        seasons_played, nb_of_teams, teams,
-       CAST(round(CAST(pts AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_points
+       CAST(round(CAST(pts AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS avg_points
 FROM top JOIN p USING (player_name), m
 """
 
@@ -410,7 +410,7 @@ g AS (
          CAST(round(CAST(0.4 * avg(pts) + 0.2 * avg(ts_pct) + 0.2 * avg(ast_pct)
                          + 0.2 * coalesce(avg(pts) / nullif(sum(CASE WHEN draft_number <> 'Undrafted'
                                           THEN TRY_CAST(draft_number AS INTEGER) END), 0), 0)
-                         AS DECIMAL(38, 10)), 2) AS DOUBLE) AS weighted_score
+                         AS VARCHAR)::DECIMAL(38, 18), 2) AS DOUBLE) AS weighted_score
   FROM player_seasons WHERE player_name IN (SELECT player_name FROM top) GROUP BY player_name, age, season),
 n AS (
   SELECT *, lag(weighted_score) OVER w AS prev_score, lead(weighted_score) OVER w AS next_score
@@ -420,7 +420,7 @@ b AS (
     PARTITION BY player_name ORDER BY weighted_score DESC NULLS LAST, season ASC NULLS LAST, age ASC NULLS LAST) = 1),
 m AS (SELECT avg(age) AS ma FROM b)
 SELECT top.rank AS player_id, b.player_name, b.age AS best_performance_age,
-       CAST(round(CAST(ma AS DECIMAL(38, 10)), 0) AS INTEGER) AS average_best_age,
+       CAST(round(CAST(ma AS VARCHAR)::DECIMAL(38, 18), 0) AS INTEGER) AS average_best_age,
        CASE WHEN b.age > ma THEN 'above' ELSE 'below' END AS below_above_avg_best_age,
        b.season AS best_performance_season, b.weighted_score AS best_score,
        b.prev_score AS score_year_before, b.next_score AS score_year_after
