@@ -73,24 +73,38 @@ def _bicubic(img: np.ndarray, size: int) -> np.ndarray:
     return np.clip(np.einsum("iy,yjc->ijc", _bicubic_weights(img.shape[0], size), wide), 0, 255)
 
 
-RESIZERS = {"nearest": _nearest, "bicubic": _bicubic}
+def _bilinear(img: np.ndarray, size: int) -> np.ndarray:
+    """Mixes the two nearest pixels on each axis; places beyond the outer pixels take their values."""
+    for axis in (0, 1):
+        length = img.shape[axis]
+        at = np.clip((np.arange(size) + 0.5) * length / size - 0.5, 0, length - 1)
+        low = at.astype(int)
+        share = (at - low).reshape((-1, 1, 1) if axis == 0 else (1, -1, 1))
+        img = np.take(img, low, axis) * (1 - share) + np.take(img, np.minimum(low + 1, length - 1), axis) * share
+    return img
+
+
+RESIZERS = {"nearest": _nearest, "bilinear": _bilinear, "bicubic": _bicubic}
 
 
 def crop_box(pixels: np.ndarray, height: int, width: int, channels: int, x: int, y: int, w: int, h: int,
-             size: int, resize: str = "nearest") -> np.ndarray | None:
+             size: int, resize: str = "nearest", order: str = "rgb") -> np.ndarray | None:
     """Crop to the box (cut to the image), resize to ``size x size``, repeat gray into RGB and
     scale to 0..1. ``None`` when the crop is empty. With ``nearest``, output ``(i, j)`` takes crop
-    pixel ``(floor(i ch / size), floor(j cw / size))``; ``bicubic`` is smooth."""
+    pixel ``(floor(i ch / size), floor(j cw / size))``; ``bilinear`` and ``bicubic`` are smooth.
+    ``order`` is that of the channels, ``rgb`` or ``bgr``."""
     img = pixels.reshape(height, width, channels)[max(y, 0):max(y + h, 0), max(x, 0):max(x + w, 0)]
     if not img.size:
         return None
     out = RESIZERS[resize](img, size)
     if channels == 1:
         out = np.repeat(out, 3, axis=2)
+    elif order == "bgr":
+        out = out[:, :, ::-1]
     return (out.astype(np.float32) / np.float32(255.0)).reshape(-1)
 
 
-def crop_faces(files: DataFrame, size: int = 75, resize: str = "nearest") -> DataFrame:
+def crop_faces(files: DataFrame, size: int = 75, resize: str = "nearest", order: str = "rgb") -> DataFrame:
     """Decode each file and crop it to its ``x, y, w, h`` box (NULL without one), in one task.
 
     One row per file: ``path, split, label, status, pixels``. ``status`` is ``unreadable``,
@@ -105,7 +119,7 @@ def crop_faces(files: DataFrame, size: int = 75, resize: str = "nearest") -> Dat
                 try:
                     h, w, c, px = decode_png(bytes(content) if content is not None else b"")
                     if not any(pd.isna(v) for v in box):
-                        crop = crop_box(px.astype(np.float32), h, w, c, *map(int, box), size, resize)
+                        crop = crop_box(px.astype(np.float32), h, w, c, *map(int, box), size, resize, order)
                 except ValueError:
                     status = "unreadable"
                 out.append((path, *_folders(path), status if crop is None else "face", crop))

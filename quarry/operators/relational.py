@@ -37,24 +37,6 @@ def computed_once(spark: SparkSession, data_dir: str, name: str, tables: Sequenc
     return materialize(compute(), view) if found is None else found
 
 
-def anti_join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose key matches no key of ``right``; NULL matches NULL."""
-    keys = right.select(*[F.col(c).alias(f"_r_{c}") for c in on]).distinct()
-    cond = None
-    for c in on:
-        term = left[c].eqNullSafe(keys[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(keys, cond, "left_anti")
-
-
-def union_tagged(frames: dict[str, DataFrame], tag_col: str) -> DataFrame:
-    """Concatenate frames by column name, tagging each row with its frame's name."""
-    out = None
-    for tag, frame in frames.items():
-        tagged = frame.withColumn(tag_col, F.lit(tag))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out
-
 
 def zero_filled_counts(df: DataFrame, row_col: str, col_col: str, count_col: str = "n") -> DataFrame:
     """Counts for every (row value, column value) pair of the observed values, 0 if absent.

@@ -196,6 +196,11 @@ def economic_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("year").alias("all_years"))
 
 
+def climate_high_impact_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enriched farm record, marked if its economic impact lies above the upper fence."""
+    return stats.flag_outliers(enriched(spark, data_dir), TARGET, "high_impact")
+
+
 CORRELATION_COLUMNS = [m for m in MEASURES] + ["Latitude", "Longitude"]
 # Country subsets compared with the whole table.
 CORRELATION_SUBSETS = {"russia_canada": ["Russia", "Canada"],
@@ -437,6 +442,11 @@ SELECT count(*) AS n_rows, count(*) FILTER (WHERE o) AS n_outliers,
 FROM t, b
 """
 
+CLIMATE_HIGH_IMPACT_FLAG_SQL = f"""
+SELECT e.*, coalesce(economic_impact_million_usd > (SELECT upper_fence FROM ({ECONOMIC_OUTLIER_REPORT_SQL})), false) AS high_impact
+FROM ({CLIMATE_ENRICHED_SQL}) e
+"""
+
 CLIMATE_MEASURE_OUTLIERS_SQL = """
 WITH l AS (
   UNPIVOT (SELECT year, country, region, crop_type,

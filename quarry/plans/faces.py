@@ -11,6 +11,7 @@ neural classifier, weighted by balanced class weights.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import format_percent
 from quarry.operators import images, metrics
 from quarry.operators.features import class_weights, label_index
+from quarry.operators.models import score_batches
 from quarry.operators.network import train_network
 from quarry.operators.ordering import best_per_group
 from quarry.operators.relational import computed_once
@@ -52,10 +54,10 @@ def face_images_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("error").isNull()).drop("error")
 
 
-def faces(spark: SparkSession, data_dir: str, resize: str = "nearest") -> DataFrame:
+def faces(spark: SparkSession, data_dir: str, resize: str = "nearest", order: str = "rgb") -> DataFrame:
     """Every image file with the crop of its first face box (see ``images.crop_faces``)."""
     boxes = best_per_group(read_table(spark, data_dir, "face_boxes"), ["path"], ["box_index"])
-    return images.crop_faces(read_table(spark, data_dir, "image_files").join(boxes, "path", "left"), SIZE, resize)
+    return images.crop_faces(read_table(spark, data_dir, "image_files").join(boxes, "path", "left"), SIZE, resize, order)
 
 
 def stored_faces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +203,70 @@ def photo_emotion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.unionByName(found.where(F.col("status") != "face"), allowMissingColumns=True)
 
 
+def save_templates(photos: DataFrame, names: DataFrame, path: str) -> None:
+    """Write a model that knows each label by the mean of its photos, one row per label.
+
+    Labels without photos have no template.
+    """
+    ship_package(photos.sparkSession)
+
+    def add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str, list] = {}
+        for part in parts:
+            for label, pixels in zip(part["label"], part["pixels"]):
+                own = sums.setdefault(label, [0, 0.0])
+                own[0], own[1] = own[0] + 1, own[1] + np.asarray(pixels, dtype=np.float64)
+        yield pd.DataFrame([(label, n, total) for label, (n, total) in sums.items()], columns=["label", "n", "total"])
+
+    # Each task gives one sum per label.
+    summed = photos.select("label", "pixels").mapInPandas(add_up, "label string, n long, total array<double>")
+    means = (summed.select("label", "n", F.posexplode("total").alias("place", "value")).groupBy("label", "place")
+             .agg((F.sum("value") / F.sum("n")).alias("mean")).groupBy("label")
+             .agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "mean"))), lambda m: m["mean"]).alias("template")))
+    names.join(means, "label", "left").write.mode("overwrite").parquet(path)
+
+
+def score_by_templates(photos: DataFrame, path: str, softness: float = 10.0) -> DataFrame:
+    """``photos`` with the probability of each label, the likeliest label and its probability.
+
+    The model at ``path`` has a row per label. Probabilities fall with the squared distance from its
+    template; a label without one has 0, and a model without any gives no prediction.
+    """
+    model = photos.sparkSession.read.parquet(path).orderBy("label_index").toPandas()
+    known = model["template"].notna().to_numpy()
+    photos = photos.select("path", "pixels")
+    if not known.any():
+        return photos.selectExpr("*", "CAST(NULL AS array<double>) AS probs", "CAST(NULL AS string) AS predicted",
+                                 "CAST(NULL AS double) AS confidence")
+    templates = np.stack(model["template"][known]).astype(np.float64)
+
+    def load() -> Callable[[np.ndarray], np.ndarray]:
+        def probabilities(pixels: np.ndarray) -> np.ndarray:
+            far = np.stack([((pixels - t) ** 2).sum(axis=1) for t in templates], axis=1) / softness
+            near = np.exp(far.min(axis=1, keepdims=True) - far)
+            probs = np.zeros((len(pixels), len(known)))
+            probs[:, known] = near / near.sum(axis=1, keepdims=True)
+            return probs
+
+        return probabilities
+
+    names, top = F.array(*(F.lit(name) for name in model["label"])), F.array_max("probs")
+    return score_batches(photos, "pixels", load, templates.shape[1]).select(
+        "*", F.element_at(names, F.array_position("probs", top).cast("int")).alias("predicted"), top.alias("confidence"))
+
+
+def supplied_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every photo scored by a model file that expects bilinear faces in blue-green-red order.
+
+    The model is written from the training photos first.
+    """
+    checkpoint_dir(spark)
+    photos = _crops(faces(spark, data_dir, "bilinear", "bgr")).checkpoint()
+    path = table_location(spark, scoped_name("emotion_templates", data_dir))
+    save_templates(photos.where(F.col("split") == "train"), labels(spark, data_dir), path)
+    return score_by_templates(photos, path)
+
+
 def emotion_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scored image and class: probability, percent text and winner flag."""
     scored = scoring(spark, data_dir)

@@ -91,7 +91,7 @@ def hit_feature_comparison(spark: SparkSession, data_dir: str, seed: int = 42) -
     rows = clean(spark, data_dir)
     hit_rows = select_hits(rows)
     others = non_hits(rows, hit_rows)
-    sample = resample_with_replacement(others, hit_rows.select(ROW_KEY), seed, ROW_KEY, ROW_KEY)
+    sample = resample_with_replacement(others.select(*AUDIO_FEATURES), hit_rows.count(), seed)
     n_hits = hit_rows.select(F.count(F.lit(1))).scalar()
     # Both sides are whole-table aggregates of one row each; the sample's means enter
     # the hits' row as scalar subqueries.

@@ -60,10 +60,11 @@ def test_hit_feature_sample_size_and_spread(spark, sf_dir):
     assert abs(got - ref.m) <= 4 * ref.s / hits ** 0.5
 
 
-def test_sample_repeats_for_same_seed(spark, sf_dir):
-    a = sorted(map(tuple, tracks.hit_feature_comparison(spark, sf_dir, seed=7).collect()))
-    b = sorted(map(tuple, tracks.hit_feature_comparison(spark.newSession(), sf_dir, seed=7)
-                   .repartition(3).collect()))
+def test_sample_repeats_for_same_seed(spark, sf_dir, tmp_path):
+    rows = spark.read.parquet(f"{sf_dir}/chart_tracks.parquet")
+    rows.repartition(5, "title").write.parquet(f"{tmp_path}/chart_tracks.parquet")  # stored otherwise
+    a, b = (sorted(map(tuple, tracks.hit_feature_comparison(spark, folder, seed=7).collect())) for folder in (sf_dir, str(tmp_path)))
+    assert len(a) == len(b) > 0
     for x, y in zip(a, b):
         assert x[0] == y[0] and x[2] == pytest.approx(y[2], rel=1e-12)
 
