@@ -106,18 +106,18 @@ def _alike(batches: Iterator[pa.RecordBatch], least_equal: int, share: float) ->
 
 def _clusters(nodes: DataFrame, least_percent: int) -> DataFrame:
     """``node`` and ``cluster``: linked texts are in one cluster, but not all texts of one are linked."""
-    members = nodes.select("node", F.posexplode("bands").alias("place", "key"), "bands")
+    members = nodes.select("node", F.posexplode("bands").alias("place", "key"))
 
     def with_size(rows: DataFrame) -> DataFrame:
         return rows.join(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
 
-    sized = with_size(members.select("node", "key"))
+    sized = with_size(members).checkpoint()
     # Members of a large band also meet by further bands, where only similar texts are left.
-    large = sized.where(F.col("size") > CHUNK).select("key").distinct()
+    large = sized.where(F.col("size") > CHUNK).join(nodes.select("node", "bands"), "node")
     others = F.transform(F.sequence(F.lit(1), F.lit(FURTHER_BANDS)),
                          lambda i: F.xxhash64("key", F.element_at("bands", (F.col("place") + i) % (HASHES // BAND) + 1)))
-    divided = with_size(members.join(large, "key", "left_semi").select("node", F.explode(others).alias("key")))
-    met = sized.union(divided.select("key", "node", "size")).withColumn(
+    divided = with_size(large.select("node", F.explode(others).alias("key")))
+    met = sized.select("key", "node", "size").union(divided.select("key", "node", "size")).withColumn(
         "part", F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / CHUNK)))
     gathered = (met.join(nodes.select("node", "n_shingles", "signature"), "node").groupBy("key", "part")
                 .agg(F.collect_list(F.struct("node", "n_shingles", "signature")).alias("members")).where(F.size("members") > 1))
@@ -199,7 +199,7 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, least_percent: int =
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = _sign(docs, shingle_words).checkpoint()
     named = signed.where("node is not null")
-    nodes = named.select("node", "n_shingles", "bands", "signature").dropDuplicates(["node"])
+    nodes = named.select("node", "n_shingles", "bands", "signature").dropDuplicates(["node"]).checkpoint()
     owners = named.groupBy("node").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
 
     clusters = _clusters(nodes, least_percent)
