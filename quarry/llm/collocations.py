@@ -26,6 +26,8 @@ STRETCH = 1 << 18  # words counted at once
 BURST = 1 << 14  # entries that make a first word leave the common container
 MOST_ENTRIES = 1 << 22  # counted phrases that a task holds
 LEAST_MERGED = 1 << 12  # entries below which a container isn't worth merging
+PREFIX_BYTES = 32 << 20  # text whose pairs share a prefix of their hashes
+LEAST_PREFIX_BITS = 6
 FILTER_BITS = 26  # hash bits that tell which pairs may be frequent
 
 # Pieces end at . , ; : ! ? and line breaks. The byte 0xFF, which no UTF-8 text holds, marks the ends.
@@ -222,8 +224,9 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
 
     Other pairs may share a bit with one of them. The table has the same size for any input.
     """
-    # About as many prefixes for each part of the input, so that each holds a bounded share of it.
-    prefix_bits = min(FILTER_BITS - 3, (64 * docs.rdd.getNumPartitions()).bit_length())
+    # The more text, the more prefixes, so that the pairs of each fit one task.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    prefix_bits = max(LEAST_PREFIX_BITS, (size // PREFIX_BYTES).bit_length())
 
     def write(counter: PhraseCounter, _: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes, counts = merged(counter.pair_hashes(keys), counts)
