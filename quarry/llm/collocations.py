@@ -226,7 +226,7 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
     """
     # The more text, the more prefixes, so that the pairs of each fit one task.
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    prefix_bits = max(LEAST_PREFIX_BITS, (size // PREFIX_BYTES).bit_length())
+    prefix_bits = min(max(LEAST_PREFIX_BITS, (size // PREFIX_BYTES).bit_length()), FILTER_BITS - 3)
 
     def write(counter: PhraseCounter, _: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes, counts = merged(counter.pair_hashes(keys), counts)
@@ -238,30 +238,33 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
              pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], names=["prefix", "hashes", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up the runs of each prefix, which come one after the other."""
+        """Add up the runs of each prefix, which come one after the other, and give its part of the table."""
         prefix, held = None, Container()
 
-        def places() -> pa.RecordBatch:
+        def part() -> pa.RecordBatch:
             hashes, counts = held.merge()
-            found = np.unique(hashes.view(np.uint64)[counts >= least_count] >> np.uint64(64 - FILTER_BITS))
-            return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["place"])
+            places = hashes.view(np.uint64)[counts >= least_count] >> np.uint64(64 - FILTER_BITS)
+            bits = np.zeros(1 << FILTER_BITS - prefix_bits, dtype=np.uint8)
+            bits[places & np.uint64(len(bits) - 1)] = 1
+            return pa.RecordBatch.from_arrays(
+                [pa.array([prefix], pa.int64()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], names=["prefix", "bits"])
 
         for batch in batches:
             for own, hashes, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 if own != prefix and held.size:
-                    yield places()
+                    yield part()
                     held = Container()
                 prefix = own
                 held.add(np.frombuffer(hashes, dtype=np.int64), np.frombuffer(counts, dtype="<u4").astype(np.int64))
-        yield places()
+        if held.size:
+            yield part()
 
     runs = docs.select("lang", "text").mapInArrow(lambda b: _count(b, [2], None, write), "prefix long, hashes binary, counts binary")
-    found = runs.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(merge, "place long")
-    bit = F.call_function("shiftleft", F.lit(1), (F.col("place") % 8).cast("int"))
-    table = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
-    filled = found.groupBy(F.shiftright("place", 3).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    table[filled["at"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64)
-    return table
+    parts = runs.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(merge, "prefix long, bits binary")
+    table = np.zeros((1 << prefix_bits, 1 << FILTER_BITS - prefix_bits - 3), dtype=np.uint8)
+    for prefix, bits in parts.collect():
+        table[prefix] = np.frombuffer(bits, dtype=np.uint8)
+    return table.ravel()
 
 
 def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
