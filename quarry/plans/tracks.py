@@ -8,7 +8,6 @@ title of no hit; this also removes other artists' songs that share a hit's title
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
