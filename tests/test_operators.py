@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import round_half_even, round_half_up
 from quarry.functions.text import format_percent
-from quarry.operators import features, metrics, stats
-from quarry.operators.neighbors import knn_candidates, knn_vote
+from quarry.operators import features, metrics, neighbors, stats
+from quarry.operators.neighbors import knn_vote
 from quarry.operators.ordering import exact_quantiles, rank_rows, with_position
 from quarry.operators.sampling import holdout_split, sample_exact, sample_per_group
 from quarry.operators.smote import smote
@@ -142,6 +142,36 @@ def test_knn_matches_brute_force(spark):
         assert got[i][0] == pred
 
 
+def test_nearest_columns_of_blocks_with_ties_and_limits():
+    found = neighbors.nearest_columns(np.array([[3.0, 1.0, 1.0, np.inf], [5.0, 4.0, 9.0, 4.0]]), np.array([np.inf, 4.0]), 1, 2)
+    assert [x.tolist() for x in found] == [[0, 0, 1], [2, 0, 3]]
+
+
+def test_far_points_meet_few_cells_of_the_tree(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_POINTS", 16)
+    monkeypatch.setattr(neighbors, "BLOCK_QUERIES", 50)
+    compared = spark.sparkContext.accumulator(0)
+    distances = neighbors.box_distances
+
+    def counted(points, low, high):
+        if low is high:
+            compared.add(len(points) * len(low))
+        return distances(points, low, high)
+
+    monkeypatch.setattr(neighbors, "box_distances", counted)
+    rng = np.random.default_rng(5)
+    ref = np.vstack([rng.normal(0, 1, (4000, 2)), rng.lognormal(0, 4, (96, 2)), np.tile([0.5, 0.5], (900, 1))])
+    labels = rng.integers(0, 2, len(ref))
+    far = rng.choice([-1.0, 1.0], (200, 2)) * rng.uniform(1e3, 1e7, (200, 2))
+    qs = np.vstack([far, ref[:100], [[0.5, 0.5]]])
+    rdf = spark.createDataFrame([(*map(float, p), int(l)) for p, l in zip(ref, labels)], "a double, b double, y int")
+    qdf = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(qs)], "qid long, a double, b double")
+    got = {r.qid: (r.predicted, r.kth_distance) for r in knn_vote(qdf, rdf, ["a", "b"], "y", 5).collect()}
+    assert got == {i: want for i, want in enumerate(_brute_knn(qs, ref, labels, 5))}
+    assert 0 < compared.value < len(qs) * 16 * 20  # of 4,097 different points
+    assert knn_vote(qdf, rdf.where("false"), ["a", "b"], "y", 5).count() == 0
+
+
 def test_smote_balances_and_interpolates(spark):
     rng = np.random.default_rng(1)
     rows = [(float(x), float(y), 0, f"n{i}") for i, (x, y) in enumerate(rng.normal(0, 1, (200, 2)))]
