@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,26 @@ def test_correlation_pairwise_and_constant(spark):
     assert got[("a", "c")] is None and got[("c", "c")] is None
 
 
+def test_correlation_merges_blocks_of_groups_with_gaps(spark):
+    rng = np.random.default_rng(6)
+    table = pd.DataFrame(rng.normal(1e6, 1, (6000, 4)), columns=list("abcd"))
+    table["b"] += table["a"]
+    table = table.mask(rng.random(table.shape) < 0.2)
+    table["e"] = np.where(table["a"].notna(), 0.1, rng.normal(0, 1, 6000))  # constant where a has a value
+    table["g"] = rng.choice(["x", "y", None], 6000)
+    rows = [tuple(None if pd.isna(v) else v for v in r) for r in table.itertuples(index=False)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double, g string").repartition(5)
+    got = {(r.g, r.col_a, r.col_b): r.corr for r in stats.corr_matrix(df, list("abcde"), ["g"]).collect()}
+    assert len(got) == 3 * 25
+    for group, part in table.groupby("g", dropna=False):
+        want = part[list("abcde")].corr()
+        for a in "abcde":
+            for b in "abcde":
+                value = got[(None if pd.isna(group) else group, a, b)]
+                assert value is None if {a, b} == {"a", "e"} else value == pytest.approx(want.loc[a, b], abs=1e-9)
+    assert stats.corr_matrix(df.where("false"), ["a", "b"], ["g"]).count() == 0
+
+
 def test_rounding_rules(spark):
     df = spark.createDataFrame([(1.005, 1.015, 0.1225, None, 1.00499999999999)], "a double, b double, c double, d double, e double")
     r = df.select(round_half_up("a", 2).alias("a"), round_half_up("b", 2).alias("b"), round_half_up("e", 2).alias("e"),
