@@ -30,14 +30,18 @@ CLASSES = {
 # Letters that read as words: of one case, or capitals that each begin two letters or a short word.
 _SHORT_WORDS = "As|At|By|Do|Go|Id|If|In|Is|It|My|No|Of|On|Or|To|Up"
 _WORDS = rf"[a-z]*+(?:[A-Z]++[a-z]{{2,}}+|{_SHORT_WORDS})*+[A-Z]*+"
-_PART = rf"(?:[a-z0-9]{{1,15}}|[A-Z0-9]{{1,15}}|(?![A-Za-z0-9]{{16}}){_WORDS}[0-9]*+)(?![A-Za-z0-9])"
+# A part of a harmless compound name: a number, up to three characters of any kind, or words with a
+# few digits before or after them. Digits scattered among letters are a sign of a random string.
+_PART = rf"(?:[0-9]+|[a-z0-9]{{1,3}}|[A-Z0-9]{{1,3}}|(?![A-Za-z0-9]{{16}})(?:[0-9]{{1,2}}{_WORDS}|{_WORDS}[0-9]{{0,4}}))(?![A-Za-z0-9])"
+# Groups of equal length in capitals and digits are how product keys are written.
+_KEY_GROUPS = "|".join(rf"[A-Z0-9]{{{n}}}(?:-[A-Z0-9]{{{n}}}){{2,}}" for n in range(4, 9))
 # Candidates that look random to the entropy test but aren't secrets. Random strings often have
 # separators and short parts too, so the parts must look like words or numbers.
 ALLOWED = re.compile(
     rf"(?:{_WORDS}[+/_=-]++)*+{_WORDS}"  # without digits: long words, identifiers, rulers
     r"|[^A-Za-z]*"  # without letters: numbers, dates
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    rf"|{_PART}(?:[/_=-]+{_PART})+"  # paths and compound names of short parts
+    rf"|(?!(?:{_KEY_GROUPS})\Z){_PART}(?:[/_=-]+{_PART})+"  # paths and compound names
     r"|.*(0123456789|abcdefghij|ABCDEFGHIJ|EXAMPLE|example).*")  # alphabets, documented examples
 
 _WEIGHT = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
