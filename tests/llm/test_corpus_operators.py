@@ -153,6 +153,36 @@ def test_titles_in_ids_do_not_make_furniture():
                      b'<section id="comments">Nice</section>') == "Work\nTrees"
 
 
+def test_wrappers_that_hold_the_article_stay():
+    body = b"<p>First part of the text.</p><p>And the second one.</p>"
+    want = "First part of the text.\nAnd the second one."
+    assert main_text(b"<html><head><title>T</title><body>" + body) == want
+    assert main_text(b"<head><meta name=a><div>" + body + b"</div>") == want
+    assert main_text(b'<body><form id="aspnetForm"><div class="menu">Home</div>' + body + b"</form>") == want
+    assert main_text(b'<body><form><article>' + body + b"</article><p>Else</p></form>") == want
+    assert main_text(b'<div class="elementor-widget">' + body + b"</div>") == want
+    assert main_text(b'<div class="widget Blog">' + body + b'</div><div class="widget Label">Trees</div>') == want
+    assert main_text(b'<div class="layout sidebar-right">' + body + b'<div class="sidebar">Other</div></div>') == want
+    # Furniture stays furniture where it is longer than the article.
+    assert main_text(b"<p>Short.</p><div id=comments>" + body + b"</div>") == "Short."
+    assert main_text(b"<article>Short.</article><form>" + body + b"</form>") == "Short."
+    assert main_text(b"<article>Short.</article><div class=widget><article>" + body + b"</article></div>") == "Short."
+
+
+@pytest.mark.parametrize("n_pages", [50, 800])
+def test_notices_without_a_telling_name_go_on_sites_of_any_size(spark, n_pages):
+    def page(i):
+        notice = "<p>We moved to a new address.</p><div>Call us any time</div>" if i < 60 else ""
+        return f"<h1>Title {i}</h1><p>Text {i}</p>{notice}<p>Shared by few {i // 3}</p>"
+
+    rows = [(i, "http://a.example/x", page(i)) for i in range(n_pages)]
+    pages = spark.createDataFrame([*rows, *rows[:2]], "page_id int, url string, html string")
+    got = extract_main_text(pages).collect()
+    assert len(got) == n_pages + 2
+    assert all(r["text"] == f"Title {r['page_id']}\nText {r['page_id']}\nShared by few {r['page_id'] // 3}" for r in got)
+    assert extract_main_text(pages.where("false")).count() == 0
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = datetime.datetime(2024, 1, 1)
 
