@@ -91,6 +91,22 @@ def test_correlation_merges_blocks_of_groups_with_gaps(spark):
     assert stats.corr_matrix(df.where("false"), ["a", "b"], ["g"]).count() == 0
 
 
+def test_density_matches_the_sum_of_all_kernels(spark):
+    rng = np.random.default_rng(7)
+    groups = {"two humps": np.append(rng.normal(0, 1, 3000), rng.normal(9, 0.2, 500)), "tail": rng.lognormal(0, 3, 2000),
+              None: np.array([1.0, 1.0, 4.0]), "same": np.ones(5), "one": np.ones(1)}
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, value double")
+    got = stats.gaussian_kde(df, ["g"]).toPandas()
+    assert len(got) == 3 * 200
+    for group in ("two humps", "tail", None):
+        values = groups[group]
+        part = got[got["g"].isna() if group is None else got["g"] == group].sort_values("point")
+        h = values.std(ddof=1) * len(values) ** -0.2
+        x = np.linspace(values.min() - 3 * h, values.max() + 3 * h, 200)
+        want = np.exp(-((x[:, None] - values) / h) ** 2 / 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+        assert np.allclose(part["x"], x, rtol=1e-12) and np.allclose(part["density"], want, rtol=1e-9, atol=1e-14 / h)
+
+
 def test_rounding_rules(spark):
     df = spark.createDataFrame([(1.005, 1.015, 0.1225, None, 1.00499999999999)], "a double, b double, c double, d double, e double")
     r = df.select(round_half_up("a", 2).alias("a"), round_half_up("b", 2).alias("b"), round_half_up("e", 2).alias("e"),
