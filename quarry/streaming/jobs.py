@@ -23,10 +23,10 @@ def _tag(data_dir: str) -> str:
 
 
 def file_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The table's files as a stream with the declared schema: ``<name>*.parquet`` in
-    ``data_dir``, each a file or a folder of part files."""
+    """The table's files as a stream with the declared schema: ``<name>.parquet`` and
+    ``<name>-*.parquet`` in ``data_dir``, each a file or a folder of part files."""
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet"))
+            .parquet(f"{data_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}"))
 
 
 def run_hit_counts(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str,

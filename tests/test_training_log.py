@@ -75,6 +75,7 @@ def test_hit_count_stream_survives_restart(spark, sf_dir):
     table = pq.read_table(f"{sf_dir}/chart_tracks.parquet")
     rows = table.to_pandas()
     _write_parts(table.slice(0, 3000), src, "chart_tracks", 3)
+    _write_parts(table.slice(0, 10), src, "chart_tracks_old", 1)  # another table
     work = tempfile.mkdtemp(prefix="run-")
     jobs.run_hit_counts(spark, src, f"{work}/result", f"{work}/ckpt")
     _write_parts(table.slice(3000), src, "chart_tracks-late", 2)
