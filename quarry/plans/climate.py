@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import nan_to_null
@@ -74,6 +74,33 @@ def climate_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(enriched(spark, data_dir), scoped_name("climate_enriched", data_dir))
 
 
+NO_STRATEGY = "No Adaptation"
+
+
+def strategy_gains(farms: DataFrame) -> DataFrame:
+    """Mean yield and impact of each adaptation strategy above farms without one, per country.
+
+    Every farm is compared with the mean of farms that grow the same crop in the same country
+    without adaptation. Only means per country, crop and strategy are compared, not rows.
+    """
+    measures = {"yield": "crop_yield_mt_per_ha", "impact": "economic_impact_million_usd"}
+    per_crop = farms.groupBy("country", "crop_type", "adaptation_strategies").agg(
+        *(F.avg(nan_to_null(c)).alias(m) for m, c in measures.items()), *(F.count(nan_to_null(c)).alias(f"n_{m}") for m, c in measures.items()))
+    without = F.col("adaptation_strategies") == NO_STRATEGY
+    crop = Window.partitionBy("country", "crop_type")
+    above = per_crop.withColumns({f"{m}_above": F.col(m) - F.max(F.when(without, F.col(m))).over(crop) for m in measures}).where(~without)
+    results = []
+    for m in measures:
+        n = F.when(F.col(f"{m}_above").isNotNull(), F.col(f"n_{m}"))
+        results += [F.try_divide(F.sum(F.col(f"{m}_above") * n), F.sum(n)).alias(f"{m}_gain"), F.coalesce(F.sum(n), F.lit(0)).alias(f"n_{m}")]
+    return above.groupBy("country", "adaptation_strategies").agg(*results)
+
+
+def adaptation_strategy_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which adaptation strategies work where."""
+    return strategy_gains(farm(spark, data_dir))
+
+
 def climate_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of crop yield and economic impact per year, for every country and crop."""
     measures = {"yield": nan_to_null("crop_yield_mt_per_ha"), "impact": nan_to_null("economic_impact_million_usd")}
@@ -511,3 +538,13 @@ SELECT country, crop_type,
        CASE WHEN count(DISTINCT year) FILTER (i IS NOT NULL) > 1 THEN regr_slope(i, year) END AS impact_slope, count(i) AS n_impact
 FROM f GROUP BY country, crop_type
 """
+
+ADAPTATION_STRATEGY_GAINS_SQL = f"""
+WITH f AS (SELECT country, crop_type, adaptation_strategies AS strategy,
+                  CASE WHEN NOT isnan(crop_yield_mt_per_ha) THEN crop_yield_mt_per_ha END AS y,
+                  CASE WHEN NOT isnan(economic_impact_million_usd) THEN economic_impact_million_usd END AS i FROM {_RECODED}),
+b AS (SELECT country, crop_type, avg(y) AS y, avg(i) AS i FROM f WHERE strategy = 'No Adaptation' GROUP BY ALL)
+SELECT f.country, strategy AS adaptation_strategies, avg(f.y - b.y) AS yield_gain, count(f.y - b.y) AS n_yield,
+       avg(f.i - b.i) AS impact_gain, count(f.i - b.i) AS n_impact
+FROM f LEFT JOIN b USING (country, crop_type) WHERE strategy <> 'No Adaptation' GROUP BY ALL
+"""

@@ -54,6 +54,25 @@ def face_images_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("error").isNull()).drop("error")
 
 
+def repeated_pictures(decoded: DataFrame) -> DataFrame:
+    """Pictures held by several files: which files, whether in training and test data, and under which labels.
+
+    Pictures are told apart by size and a digest of their pixels, so pixels aren't shuffled.
+    """
+    digest = F.sha2(F.array_join(F.col("pixels").cast("array<int>").cast("array<string>"), ","), 256)
+    held = decoded.groupBy("height", "width", "channels", digest.alias("digest")).agg(
+        F.sort_array(F.collect_set("path")).alias("paths"), F.sort_array(F.collect_set("label")).alias("labels"),
+        F.collect_set("split").alias("splits")).where(F.size("paths") > 1)
+    return held.select(F.col("paths")[0].alias("first_path"), "paths", F.size("paths").cast("long").alias("n_files"), "labels",
+                       (F.array_contains("splits", "train") & F.array_contains("splits", "test")).alias("in_train_and_test"),
+                       (F.size("labels") > 1).alias("label_conflict"))
+
+
+def face_split_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pictures that falsify the evaluation: stored more than once, above all in training and test data."""
+    return repeated_pictures(decoded_with_errors(spark, data_dir).where(F.col("error").isNull()))
+
+
 def faces(spark: SparkSession, data_dir: str, resize: str = "nearest", order: str = "rgb") -> DataFrame:
     """Every image file with the crop of its first face box (see ``images.crop_faces``)."""
     boxes = best_per_group(read_table(spark, data_dir, "face_boxes"), ["path"], ["box_index"])

@@ -159,6 +159,35 @@ def leader_peak_season(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("next_score").alias("score_year_after"))
 
 
+def leader_rivalries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which leaders played against each other, in how many seasons, and whether in their best ones.
+
+    Players opposed each other in a season if one has a row for one team and the other for another.
+    """
+    top = leaders(spark, data_dir).select("rank", "player_name")
+    rows = read_table(spark, data_dir, "player_seasons").where(F.col("team_abbreviation").isNotNull())
+    teams = (rows.join(F.broadcast(top), "player_name", "left_semi").groupBy("player_name", "season")
+             .agg(F.collect_set("team_abbreviation").alias("teams")))
+    careers = teams.groupBy("player_name").agg(F.map_from_entries(F.collect_list(F.struct("season", "teams"))).alias("teams_in"))
+    peaks = leader_peak_season(spark, data_dir).select("player_name", F.col("best_performance_season").alias("peak"))
+    none = F.expr("cast(map() as map<string, array<string>>)")
+    cohort = (top.join(careers, "player_name", "left").join(peaks, "player_name", "left")
+              .select(F.struct("rank", "player_name", "peak", F.coalesce("teams_in", none).alias("teams_in")).alias("player")))
+    # The cohort has a fixed, small size: one row holds it whole, and pairs are read from there.
+    pairs = (cohort.agg(F.collect_list("player").alias("players")).select("players", F.explode("players").alias("a"))
+             .select("a", F.explode("players").alias("b")).where(F.col("a.rank") < F.col("b.rank")))
+    a, b = F.col("a.teams_in"), F.col("b.teams_in")
+    both = F.array_intersect(F.map_keys(a), F.map_keys(b))
+    met = pairs.withColumns({"opposed": F.filter(both, lambda s: F.size(F.array_union(a[s], b[s])) > 1),
+                             "together": F.filter(both, lambda s: F.arrays_overlap(a[s], b[s]))})
+
+    def at_peak(player: str) -> Column:
+        return F.coalesce(F.array_contains("opposed", F.col(f"{player}.peak")), F.lit(False)).alias(f"opposed_at_peak_{player}")
+    return met.select(F.col("a.player_name").alias("player_a"), F.col("b.player_name").alias("player_b"),
+                      F.size("opposed").cast("long").alias("seasons_opposed"), F.size("together").cast("long").alias("seasons_together"),
+                      F.col("a.peak").alias("peak_a"), F.col("b.peak").alias("peak_b"), at_peak("a"), at_peak("b"))
+
+
 def leader_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct leaders per college, ignoring NULL and the text 'None'."""
     top = leaders(spark, data_dir)
@@ -426,3 +455,16 @@ SELECT top.rank AS player_id, b.player_name, b.age AS best_performance_age,
        b.prev_score AS score_year_before, b.next_score AS score_year_after
 FROM b JOIN top USING (player_name), m
 """
+
+LEADER_RIVALRIES_SQL = f"""
+WITH p AS ({LEADER_PEAK_SEASON_SQL}),
+t AS (SELECT DISTINCT player_name, season, team_abbreviation AS team FROM player_seasons WHERE team_abbreviation IS NOT NULL),
+m AS (SELECT x.player_name AS a, y.player_name AS b, x.season, bool_or(x.team <> y.team) AS opposed, bool_or(x.team = y.team) AS together
+      FROM t x JOIN t y USING (season) WHERE x.player_name IN (SELECT player_name FROM p) AND y.player_name IN (SELECT player_name FROM p)
+      GROUP BY ALL)
+SELECT a.player_name AS player_a, b.player_name AS player_b, count(*) FILTER (opposed) AS seasons_opposed,
+       count(*) FILTER (together) AS seasons_together, a.best_performance_season AS peak_a, b.best_performance_season AS peak_b,
+       coalesce(bool_or(opposed AND season = a.best_performance_season), false) AS opposed_at_peak_a,
+       coalesce(bool_or(opposed AND season = b.best_performance_season), false) AS opposed_at_peak_b
+FROM p a JOIN p b ON a.player_id < b.player_id LEFT JOIN m ON m.a = a.player_name AND m.b = b.player_name GROUP BY ALL
+"""

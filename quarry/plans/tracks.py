@@ -56,11 +56,15 @@ def chart_tracks_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(clean(spark, data_dir).drop(ROW_KEY), scoped_name("chart_tracks_clean", data_dir))
 
 
+def hit_threshold(rows: DataFrame) -> Column:
+    """The least popularity of a hit: the 75th percentile of top-10 rows."""
+    top10 = rows.where(F.col("top10_dummy") == 1)
+    return exact_quantiles(top10, [], "popularity", [HIT_QUANTILE]).select("value").scalar()
+
+
 def select_hits(rows: DataFrame) -> DataFrame:
     """Top-10 rows at or above the 75th popularity percentile of top-10 rows."""
-    top10 = rows.where(F.col("top10_dummy") == 1)
-    q = exact_quantiles(top10, [], "popularity", [HIT_QUANTILE]).select("value").scalar()
-    return top10.where(F.col("popularity") >= q)
+    return rows.where((F.col("top10_dummy") == 1) & (F.col("popularity") >= hit_threshold(rows)))
 
 
 def hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +358,7 @@ def _num_sql(c: str) -> str:
 _DATE_SQL = ("CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN "
              "CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) END")
 
-_CLEAN_SQL = f"""(
+CLEAN_SQL = f"""(
   SELECT country, title, artist, album, genre_new AS genre, album_single, d AS release_date,
          CASE WHEN month(d) BETWEEN 3 AND 5 THEN 'Spring' WHEN month(d) BETWEEN 6 AND 8 THEN 'Summer'
               WHEN month(d) BETWEEN 9 AND 11 THEN 'Autumn' ELSE 'Winter' END AS release_season,
@@ -363,10 +367,10 @@ _CLEAN_SQL = f"""(
          {", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in LYRIC_THEMES)}
   FROM (SELECT *, {_DATE_SQL} AS d FROM chart_tracks))"""
 
-CHART_TRACKS_CLEAN_SQL = f"SELECT * FROM {_CLEAN_SQL}"
+CHART_TRACKS_CLEAN_SQL = f"SELECT * FROM {CLEAN_SQL}"
 
 _HITS_SQL = f"""(
-  WITH t AS (SELECT * FROM {_CLEAN_SQL} WHERE top10_dummy = 1)
+  WITH t AS (SELECT * FROM {CLEAN_SQL} WHERE top10_dummy = 1)
   SELECT * FROM t WHERE popularity >= (SELECT quantile_cont(popularity, 0.75) FROM t))"""
 
 HIT_SONGS_SQL = f"SELECT * FROM {_HITS_SQL}"
@@ -443,7 +447,7 @@ WHERE artist = '{a}' AND title IS NOT NULL AND album_single IS NOT NULL AND albu
 GROUP BY title, album_single, album, release_season, genre""" for a in (DEFAULT_ARTIST_A, DEFAULT_ARTIST_B))
 
 FOLLOWER_POPULARITY_SCALED_SQL = f"""
-WITH c AS {_CLEAN_SQL},
+WITH c AS {CLEAN_SQL},
 s AS (SELECT avg(artist_followers) AS mf, stddev_pop(artist_followers) AS sf,
              avg(popularity) AS mp, stddev_pop(popularity) AS sp FROM c)
 SELECT country, title, artist, artist_followers, popularity,
@@ -476,7 +480,7 @@ FROM {_HITS_SQL} GROUP BY artist
 ARTIST_BREAKOUT_RANKING_SQL = f"""
 WITH a AS (
   SELECT artist, max(artist_followers) FILTER (artist_followers >= 0) AS followers, avg(popularity) AS popularity
-  FROM {_CLEAN_SQL} GROUP BY artist),
+  FROM {CLEAN_SQL} GROUP BY artist),
 b AS (SELECT *, ln(1 + followers) AS log_followers FROM a),
 line AS (SELECT regr_slope(popularity, log_followers) AS slope, regr_intercept(popularity, log_followers) AS base FROM b),
 c AS (SELECT b.*, base + slope * log_followers AS expected_popularity FROM b, line)

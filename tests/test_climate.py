@@ -112,3 +112,15 @@ def test_yield_drivers_without_unique_solution(spark):
     df = spark.createDataFrame(rows, "country string, " + ", ".join(f"{c} double" for c in [*climate.YIELD_FACTORS, climate.YIELD]))
     got = {(r.country, r.effect is None, r.r2 is None, r.n_rows) for r in climate.yield_drivers(df).collect()}
     assert got == {("fine", False, False, 30), ("twin", True, True, 30), ("gap", True, True, 0)}
+
+
+def test_strategy_gains(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_same_rows(climate.adaptation_strategy_gains(spark, d), duck(d, climate.ADAPTATION_STRATEGY_GAINS_SQL))
+    # Bases are 2 for rice and 5 for corn; wheat has none.
+    rows = spark.createDataFrame([("Peru", c, s, y, None) for c, s, y in [
+        ("Rice", "No Adaptation", 2.0), ("Corn", "No Adaptation", 5.0), ("Rice", "Shade", 3.0), ("Rice", "Shade", 4.0),
+        ("Corn", "Shade", 5.0), ("Corn", "Shade", float("nan")), ("Wheat", "Wells", 9.0)]],
+        "country string, crop_type string, adaptation_strategies string, crop_yield_mt_per_ha double, economic_impact_million_usd double")
+    got = sorted(map(tuple, climate.strategy_gains(rows).collect()))
+    assert got == [("Peru", "Shade", 1.0, 3, None, 0), ("Peru", "Wells", None, 0, None, 0)]

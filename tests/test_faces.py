@@ -126,3 +126,18 @@ def test_network_learns_and_halves_its_rate(spark, sf_dir):
     assert log[-1].accuracy > 0.6
     for i, r in enumerate(log):
         assert r.learning_rate == 1e-4 / 2 ** halvings(x.val_loss for x in log[:i])
+
+
+def test_repeated_pictures(spark, odd_dir):
+    one, other = np.full((2, 3), 9, np.uint8), np.full((3, 2), 9, np.uint8)  # the same pixels in another shape
+    files = spark.createDataFrame([("f/train/joy/b.png", _png(one, 0)), ("f/test/joy/a.png", _png(one, 0) + b"tail"),
+                                   ("f/train/fear/c.png", _png(other, 0)), ("f/train/fear/d.png", b"not an image")],
+                                  "path string, content binary")
+    decoded = images.decode_images(files).where("error is null")
+    assert [tuple(r) for r in faces.repeated_pictures(decoded).collect()] == [
+        ("f/test/joy/a.png", ["f/test/joy/a.png", "f/train/joy/b.png"], 2, ["joy"], True, False)]
+    held = {}
+    for r in faces.face_images_decoded(spark, odd_dir).collect():
+        held.setdefault((r.height, r.width, tuple(r.pixels)), []).append(r.path)
+    found = faces.face_split_leaks(spark, odd_dir).collect()
+    assert sorted(r.paths for r in found) == sorted(sorted(p) for p in held.values() if len(p) > 1)

@@ -106,3 +106,8 @@ def test_success_factors_match_plain_sums(spark, sf_dir, odd_dir):
         assert (got["team"].n_points, got["team"].n_groups) == (n, k)
         assert got["team"].share == pytest.approx(share)
         assert got["team"].adjusted_share == pytest.approx(1 - (1 - share) * (n - 1) / (n - k))
+
+
+def test_rivalries_match_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_same_rows(players.leader_rivalries(spark, d), duck(d, players.LEADER_RIVALRIES_SQL))
