@@ -268,10 +268,15 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
 
 
 def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``lang, size, phrase, n`` for all words, and for the phrases whose pairs are all in the table ``frequent``."""
+    """``lang, size, phrase, n`` for all words, and for the phrases whose pairs are all in the table ``frequent``.
+
+    A row of size 0 holds the number of words of a language.
+    """
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def write(counter: PhraseCounter, size: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if size == 1:
+            yield pa.RecordBatch.from_pylist([{"lang": counter.lang, "size": 0, "phrase": "", "n": int(counts.sum())}], schema=ROWS)
         for start in range(0, len(keys), 1 << 16):
             part = counter.phrases(keys[start:start + (1 << 16)].tolist(), size)
             yield pa.RecordBatch.from_arrays(
@@ -297,9 +302,11 @@ def find_collocations(docs: DataFrame, least_count: int = 10, top: int = 2000, c
     checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    counted = count_phrases(docs, frequent_pairs(docs, least_count)).checkpoint()
-    n_words = counted.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n_words"))
-    counts = counted.where(F.col("n") >= least_count)
+    # The parts of a frequent phrase are frequent too, so rare words and phrases needn't be written.
+    counted = (count_phrases(docs, frequent_pairs(docs, least_count))
+               .where((F.col("size") == 0) | (F.col("n") >= least_count)).checkpoint())
+    n_words = counted.where("size = 0").select("lang", F.col("n").alias("n_words"))
+    counts = counted.where("size > 0")
 
     def words(first: int | F.Column, length: int | F.Column) -> F.Column:
         return F.array_join(F.slice(F.split("phrase", " "), first, length), " ")
