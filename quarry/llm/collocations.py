@@ -223,6 +223,7 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
     """A table of ``2 ** FILTER_BITS`` bits, in which the hashes of all frequent word pairs are set.
 
     Other pairs may share a bit with one of them. The table has the same size for any input.
+    Runs hold the 32 hash bits after the prefix, enough to tell apart nearly all pairs of one prefix.
     """
     # The more text, the more prefixes, so that the pairs of each fit one task.
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -232,6 +233,7 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
         hashes, counts = merged(counter.pair_hashes(keys), counts)
         prefixes, starts = np.unique(hashes >> np.uint64(64 - prefix_bits), return_index=True)
         ends = [*starts[1:], len(hashes)]
+        hashes = (hashes << np.uint64(prefix_bits) >> np.uint64(32)).astype("<u4")
         counts = np.minimum(counts, (1 << 32) - 1).astype("<u4")  # far beyond what counts as frequent
         yield pa.RecordBatch.from_arrays(
             [pa.array(prefixes.astype(np.int64)), pa.array([hashes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
@@ -243,9 +245,8 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
 
         def part() -> pa.RecordBatch:
             hashes, counts = held.merge()
-            places = hashes.view(np.uint64)[counts >= least_count] >> np.uint64(64 - FILTER_BITS)
             bits = np.zeros(1 << FILTER_BITS - prefix_bits, dtype=np.uint8)
-            bits[places & np.uint64(len(bits) - 1)] = 1
+            bits[hashes[counts >= least_count] >> 32 - FILTER_BITS + prefix_bits] = 1
             return pa.RecordBatch.from_arrays(
                 [pa.array([prefix], pa.int64()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], names=["prefix", "bits"])
 
@@ -255,7 +256,7 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
                     yield part()
                     held = Container()
                 prefix = own
-                held.add(np.frombuffer(hashes, dtype=np.int64), np.frombuffer(counts, dtype="<u4").astype(np.int64))
+                held.add(np.frombuffer(hashes, dtype="<u4").astype(np.int64), np.frombuffer(counts, dtype="<u4").astype(np.int64))
         if held.size:
             yield part()
 
