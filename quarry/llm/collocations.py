@@ -34,7 +34,7 @@ FILTER_BITS = 26  # hash bits that tell which pairs may be frequent
 END = b"\xff"
 _PIECES = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-ROWS = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
+ROWS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
 class WordNumbers(dict):
@@ -229,12 +229,14 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     prefix_bits = min(max(LEAST_PREFIX_BITS, (size // PREFIX_BYTES).bit_length()), FILTER_BITS - 3)
 
+    count_type = np.min_scalar_type(least_count)
+
     def write(counter: PhraseCounter, _: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes, counts = merged(counter.pair_hashes(keys), counts)
         prefixes, starts = np.unique(hashes >> np.uint64(64 - prefix_bits), return_index=True)
         ends = [*starts[1:], len(hashes)]
         hashes = (hashes << np.uint64(prefix_bits) >> np.uint64(32)).astype("<u4")
-        counts = np.minimum(counts, (1 << 32) - 1).astype("<u4")  # far beyond what counts as frequent
+        counts = np.minimum(counts, least_count).astype(count_type)  # it only matters whether they add up to that
         yield pa.RecordBatch.from_arrays(
             [pa.array(prefixes.astype(np.int64)), pa.array([hashes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
              pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], names=["prefix", "hashes", "counts"])
@@ -256,7 +258,7 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
                     yield part()
                     held = Container()
                 prefix = own
-                held.add(np.frombuffer(hashes, dtype="<u4").astype(np.int64), np.frombuffer(counts, dtype="<u4").astype(np.int64))
+                held.add(np.frombuffer(hashes, dtype="<u4").astype(np.int64), np.frombuffer(counts, dtype=count_type).astype(np.int64))
         if held.size:
             yield part()
 
@@ -271,22 +273,23 @@ def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
 def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``lang, size, phrase, n`` for all words, and for the phrases whose pairs are all in the table ``frequent``.
 
-    A row of size 0 holds the number of words of a language.
+    The row of the empty phrase, of size 0, holds the number of words of a language.
     """
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def write(counter: PhraseCounter, size: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         if size == 1:
-            yield pa.RecordBatch.from_pylist([{"lang": counter.lang, "size": 0, "phrase": "", "n": int(counts.sum())}], schema=ROWS)
+            yield pa.RecordBatch.from_pylist([{"lang": counter.lang, "phrase": "", "n": int(counts.sum())}], schema=ROWS)
         for start in range(0, len(keys), 1 << 16):
             part = counter.phrases(keys[start:start + (1 << 16)].tolist(), size)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([counter.lang] * len(part), pa.string()), pa.array([size] * len(part), pa.int32()),
+                [pa.array([counter.lang] * len(part), pa.string()),
                  pa.array(part, pa.binary()).cast(pa.string()), pa.array(counts[start:start + len(part)], pa.int64())], schema=ROWS)
 
     runs = docs.select("lang", "text").mapInArrow(lambda b: _count(b, [1, 2, MOST_WORDS], table.value, write),
-                                                  "lang string, size int, phrase string, n long")
-    return runs.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+                                                  "lang string, phrase string, n long")
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("size", size)
 
 
 def find_collocations(docs: DataFrame, least_count: int = 10, top: int = 2000, contained_percent: int = 50,
