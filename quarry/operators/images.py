@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,23 @@ from quarry.sources.png import decode_png
 
 DECODED_SCHEMA = ("path string, split string, label string, height int, width int, channels int, "
                   "pixels array<float>, error string")
+FRAME_BYTES = 8 << 20  # pixels that a task hands on at once
+
+
+def _frames(rows: Iterable[tuple], columns: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """``rows`` in data frames of about ``FRAME_BYTES`` of pixels, one picture at least.
+
+    Thousands of small files fit one batch, and their pixels take many times their space.
+    """
+    place, held, size = columns.index("pixels"), [], 0
+    for row in rows:
+        held.append(row)
+        size += 0 if row[place] is None else row[place].nbytes
+        if size >= FRAME_BYTES:
+            yield pd.DataFrame(held, columns=columns)
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns)
 
 
 def _folders(path: str) -> tuple[str | None, str | None]:
@@ -33,18 +51,18 @@ def _folders(path: str) -> tuple[str | None, str | None]:
     return parts[-3], parts[-2]
 
 
+def _decoded(path: str, content: bytes | None) -> tuple:
+    try:
+        h, w, c, px = decode_png(bytes(content) if content is not None else b"")
+        return path, *_folders(path), h, w, c, px.astype(np.float32), None
+    except ValueError as exc:
+        return path, *_folders(path), None, None, None, None, str(exc)
+
+
 def _decode_batches(batches):
     for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            split, label = _folders(path)
-            try:
-                h, w, c, px = decode_png(bytes(content) if content is not None else b"")
-                out.append((path, split, label, h, w, c, px.astype(np.float32), None))
-            except ValueError as exc:
-                out.append((path, split, label, None, None, None, None, str(exc)))
-        yield pd.DataFrame(out, columns=["path", "split", "label", "height", "width", "channels",
-                                         "pixels", "error"])
+        yield from _frames(map(_decoded, pdf["path"], pdf["content"]),
+                           ["path", "split", "label", "height", "width", "channels", "pixels", "error"])
 
 
 def decode_images(files: DataFrame) -> DataFrame:
@@ -111,19 +129,20 @@ def crop_faces(files: DataFrame, size: int = 75, resize: str = "nearest", order:
     ``no_face`` (no box, or an empty crop) or ``face``; only faces have ``pixels``. Encoded
     files and small crops move between tasks, never the decoded images.
     """
+    def cropped(path, content, *box):
+        status, crop = "no_face", None
+        try:
+            h, w, c, px = decode_png(bytes(content) if content is not None else b"")
+            if not any(pd.isna(v) for v in box):
+                crop = crop_box(px.astype(np.float32), h, w, c, *map(int, box), size, resize, order)
+        except ValueError:
+            status = "unreadable"
+        return path, *_folders(path), status if crop is None else "face", crop
+
     def run(batches):
         for pdf in batches:
-            out = []
-            for path, content, *box in zip(*(pdf[c] for c in ("path", "content", "x", "y", "w", "h"))):
-                status, crop = "no_face", None
-                try:
-                    h, w, c, px = decode_png(bytes(content) if content is not None else b"")
-                    if not any(pd.isna(v) for v in box):
-                        crop = crop_box(px.astype(np.float32), h, w, c, *map(int, box), size, resize, order)
-                except ValueError:
-                    status = "unreadable"
-                out.append((path, *_folders(path), status if crop is None else "face", crop))
-            yield pd.DataFrame(out, columns=["path", "split", "label", "status", "pixels"])
+            yield from _frames(map(cropped, *(pdf[c] for c in ("path", "content", "x", "y", "w", "h"))),
+                               ["path", "split", "label", "status", "pixels"])
 
     ship_package(files.sparkSession)
     return files.select("path", "content", "x", "y", "w", "h").mapInPandas(
@@ -178,12 +197,10 @@ def augment(crops: DataFrame, copies: int = 1, seed: int = 42, size: int = 75) -
     """``copies`` random affine copies of every crop; draws depend on path, copy and seed."""
     def run(batches):
         for pdf in batches:
-            out = []
-            for path, label, px in zip(pdf["path"], pdf["label"], pdf["pixels"]):
-                arr = np.asarray(px, dtype=np.float32)
-                for copy in range(1, copies + 1):
-                    out.append((path, copy, label, affine_copy(arr, size, seed, path, copy)))
-            yield pd.DataFrame(out, columns=["path", "copy", "label", "pixels"])
+            made = ((path, copy, label, affine_copy(np.asarray(px, dtype=np.float32), size, seed, path, copy))
+                    for path, label, px in zip(pdf["path"], pdf["label"], pdf["pixels"]) for copy in range(1, copies + 1))
+            yield from _frames(made, ["path", "copy", "label", "pixels"])
+
     ship_package(crops.sparkSession)
     return crops.select("path", "label", "pixels").mapInPandas(
         run, "path string, copy int, label string, pixels array<float>")

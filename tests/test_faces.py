@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quarry.operators import images
@@ -141,3 +142,16 @@ def test_repeated_pictures(spark, odd_dir):
         held.setdefault((r.height, r.width, tuple(r.pixels)), []).append(r.path)
     found = faces.face_split_leaks(spark, odd_dir).collect()
     assert sorted(r.paths for r in found) == sorted(sorted(p) for p in held.values() if len(p) > 1)
+
+
+@pytest.mark.parametrize("work", [images.decode_images, images.crop_faces, images.augment])
+def test_pixels_leave_a_task_in_small_parts(spark, monkeypatch, work):
+    png, count = _png(np.full((75, 75), 9, np.uint8), 0), 3 * images.FRAME_BYTES // (75 * 75 * 4)
+    batch = pd.DataFrame({"path": [f"f/train/joy/{i}.png" for i in range(count)], "label": "joy", "content": png, "x": 0, "y": 0,
+                          "w": 75, "h": 75, "pixels": [np.zeros(75 * 75 * 3, np.float32)] * count})
+    runs, files = [], spark.createDataFrame(batch.head(1))
+    monkeypatch.setattr(type(files), "mapInPandas", lambda rows, run, schema: runs.append(run))
+    work(files)
+    parts = list(runs[0]([batch]))
+    assert [path for part in parts for path in part["path"]] == batch["path"].tolist()
+    assert all(sum(p.nbytes for p in part["pixels"][:-1]) < images.FRAME_BYTES for part in parts)
