@@ -22,10 +22,13 @@ def _tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
 
 
-def file_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 1 << 30  # of files in a batch; each batch runs a task for every partition of the running result
+
+
+def file_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The table's files as a stream with the declared schema: ``<name>.parquet`` and
     ``<name>-*.parquet`` in ``data_dir``, each a file or a folder of part files."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{data_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}"))
 
 

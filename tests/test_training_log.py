@@ -85,3 +85,10 @@ def test_hit_count_stream_survives_restart(spark, sf_dir):
         hits=("h", "sum"), rows=("h", "size"))
     assert got == {(None if pd.isna(k) else k): (int(v.hits), int(v.rows)) for k, v in want.iterrows()}
     assert os.path.isdir(f"{work}/ckpt")
+
+
+def test_small_files_share_a_batch(spark, sf_dir):
+    src, work = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
+    _write_parts(pq.read_table(f"{sf_dir}/chart_tracks.parquet").slice(0, 30), src, "chart_tracks", 3)
+    jobs.run_hit_counts(spark, src, f"{work}/result", f"{work}/ckpt")
+    assert [name for name in os.listdir(f"{work}/ckpt/commits") if name.isdigit()] == ["0"]
