@@ -40,10 +40,21 @@ POOLED = (SIZE // BLOCK) ** 2
 SEED = 42
 PROB_FLOOR = 1e-7
 MODEL_NAME = "emotion_classifier"
+TASK_FILES = 500  # picture files that one task decodes, about
+
+
+def picture_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded files, dealt to tasks by their number however the table is stored.
+
+    One stored block may hold thousands of them, since they are small, but decoding takes long.
+    """
+    files = read_table(spark, data_dir, "image_files")
+    tasks = -(-files.count() // TASK_FILES)
+    return files.repartition(tasks, "path") if tasks > 1 else files
 
 
 def decoded_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return images.decode_images(read_table(spark, data_dir, "image_files"))
+    return images.decode_images(picture_files(spark, data_dir))
 
 
 def face_images_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +87,7 @@ def face_split_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def faces(spark: SparkSession, data_dir: str, resize: str = "nearest", order: str = "rgb") -> DataFrame:
     """Every image file with the crop of its first face box (see ``images.crop_faces``)."""
     boxes = best_per_group(read_table(spark, data_dir, "face_boxes"), ["path"], ["box_index"])
-    return images.crop_faces(read_table(spark, data_dir, "image_files").join(boxes, "path", "left"), SIZE, resize, order)
+    return images.crop_faces(picture_files(spark, data_dir).join(boxes, "path", "left"), SIZE, resize, order)
 
 
 def stored_faces(spark: SparkSession, data_dir: str) -> DataFrame:

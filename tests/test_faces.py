@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import images
 from quarry.operators.curves import halvings
@@ -61,6 +62,21 @@ def test_crops_shape(spark, sf_dir):
     assert all(len(r.pixels) == 75 * 75 * 3 and 0 <= min(r.pixels) <= max(r.pixels) <= 1 for r in rows)
 
 
+def test_pictures_of_one_stored_block_are_dealt_to_tasks(spark, tmp_path):
+    n, picture = 4 * faces.TASK_FILES, _png(np.zeros((4, 4), dtype=np.uint8), 0)
+    pd.DataFrame({"path": [f"f/train/joy/{i}.png" for i in range(n)], "content": [picture] * n}).to_parquet(tmp_path / "image_files.parquet")
+    tasks = faces.decoded_with_errors(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 4 and sum(r["count"] for r in tasks) == n
+
+
+def test_pooled_cells_are_means_of_their_pixels(spark):
+    pixels = np.random.default_rng(1).random((6, 6, 3)).astype(np.float32)
+    spark.createDataFrame([(pixels.ravel().tolist(),)], "pixels array<float>").createOrReplaceTempView("one_picture")
+    found = spark.sql(images.pooled_gray_sql(6, 2).replace("__THIS__", "one_picture")).first()
+    means = pixels.astype(float).reshape(3, 2, 3, 2, 3).mean(axis=(1, 3, 4)).ravel()
+    assert found["_pooled"] == pytest.approx(means.tolist()) and found["f5"] == found["_pooled"][5]
+
+
 def test_augmented_copies_repeat(spark, sf_dir):
     a = faces.face_augmented_copies(spark, sf_dir, copies=2).orderBy("path", "copy").limit(4).collect()
     b = faces.face_augmented_copies(spark, sf_dir, copies=2).orderBy("path", "copy").limit(4).collect()
