@@ -152,12 +152,12 @@ def crop_faces(files: DataFrame, size: int = 75, resize: str = "nearest", order:
 def pooled_gray_sql(size: int = 75, block: int = 5, prefix: str = "f") -> str:
     """SELECT that averages ``block x block x 3`` cells of a ``size x size`` RGB image into
     ``(size / block)^2`` gray features named ``<prefix>0 ..``; usable in a saved pipeline."""
-    cells = size // block
-    per = block * block * 3
-    inner = (f"transform(sequence(0, {cells * cells - 1}), p -> aggregate(sequence(0, {per - 1}), "
-             f"CAST(0 AS DOUBLE), (acc, q) -> acc + element_at(pixels, "
-             f"CAST((((floor(p / {cells}) * {block} + floor(q / {3 * block})) * {size} "
-             f"+ (p % {cells}) * {block} + floor(q / 3) % {block}) * 3 + q % 3 + 1) AS INT))) / {per})")
+    cells, row = size // block, size * 3
+    # Places of a cell's first value and, from there, of all its values: plain numbers, not worked out again for every value.
+    starts = ", ".join(str(r * block * row + c * block * 3) for r in range(cells) for c in range(cells))
+    steps = ", ".join(str(r * row + v) for r in range(block) for v in range(block * 3))
+    inner = (f"transform(array({starts}), start -> aggregate(array({steps}), CAST(0 AS DOUBLE), "
+             f"(acc, step) -> acc + pixels[start + step]) / {block * block * 3})")
     cols = ", ".join(f"_pooled[{i}] AS {prefix}{i}" for i in range(cells * cells))
     return f"SELECT *, {cols} FROM (SELECT *, {inner} AS _pooled FROM __THIS__)"
 
